@@ -51,6 +51,18 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as the work folder only when the session names none.
+
+    For local runs and tests; on a cluster ``spark.checkpoint.dir`` is set.
+    """
+    try:
+        return work_dir(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return work_dir(spark)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the work folder for one run of a job."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from claimdesk.session import build_session
+from claimdesk.session import build_session, ensure_work_dir
 
 
 def data_root() -> str:
@@ -20,10 +20,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "claimdesk-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="claimdesk-test-work-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_work_dir(session, tempfile.mkdtemp(prefix="claimdesk-test-work-"))
     yield session
     session.stop()
 

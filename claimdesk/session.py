@@ -66,3 +66,49 @@ def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the work folder for one run of a job."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Jobs that run Python on executors (the lifecycle fold and state
+    functions) pickle functions by reference to their module, so workers must
+    import the package.  When the workers can already import it (installed,
+    or passed with ``--py-files``) this is a no-op check; otherwise the
+    package is zipped into the shared work folder and added with
+    ``addPyFile``, as ``--py-files`` would.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = f"{work_dir(spark).rstrip('/')}/_pyfiles/claimdesk-{uuid.uuid4().hex[:8]}.zip"
+    path = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in path:
+        jvm = sc._jvm
+        fs_path = jvm.org.apache.hadoop.fs.Path(target)
+        fs = fs_path.getFileSystem(sc._jsc.hadoopConfiguration())
+        out = fs.create(fs_path)
+        out.write(bytearray(buf.getvalue()))
+        out.close()
+    else:
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

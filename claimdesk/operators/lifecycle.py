@@ -43,6 +43,7 @@ FOLD_INPUT = T.StructType([
     T.StructField("admin_notes", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("processed_at", T.TimestampType()),
     T.StructField("collection_date", T.TimestampType()),
+    T.StructField("out_id", T.LongType()),
 ])
 
 # Kinds of fold input rows, in the order they are sorted within an item.
@@ -154,7 +155,7 @@ def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 o = apply_command(state, item_id, cmd)
                 out.append({"rec": "outcome", "seq": int(row.seq), "action": row.action,
                             "accepted": o.accepted, "reason": o.reason,
-                            "id": cmd["claim_id"] if cmd["claim_id"] is not None else item_id,
+                            "id": _int(row.out_id),
                             "lost_id_id": item_id, "item_status_before": o.item_before,
                             "item_status_after": o.item_after, "claim_status_before": o.claim_before,
                             "claim_status_after": o.claim_after})
@@ -182,6 +183,21 @@ def request_guards(commands: DataFrame, students: DataFrame) -> DataFrame:
     return cmds.withColumn("pre_reason", pre)
 
 
+def _assign_missing_claim_keys(live: DataFrame, claims: DataFrame) -> DataFrame:
+    """Give submits that carry no claim key a new one above every known key, in seq order."""
+    from claimdesk.functions.ordering import with_position
+
+    missing = live.filter((F.col("action") == "submit") & F.col("claim_id").isNull())
+    top = (claims.select(F.col("id").alias("k"))
+           .unionByName(live.select(F.col("claim_id").alias("k")))
+           .agg(F.coalesce(F.max("k"), F.lit(0)).alias("_top")))
+    keys = (with_position(missing.select("seq"), [F.col("seq").asc()], "_rank")
+            .crossJoin(top).select("seq", (F.col("_top") + F.col("_rank")).alias("_new_key")))
+    return (live.join(keys, "seq", "left")
+            .withColumn("claim_id", F.coalesce(F.col("claim_id"), F.col("_new_key")))
+            .drop("_new_key"))
+
+
 def _fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> DataFrame:
     touched = live.select(F.col("lost_id_id").alias("id")).distinct()
     items = lost_ids.join(touched, "id", "left_semi").select(
@@ -194,7 +210,8 @@ def _fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> Data
                 F.col("processed_by").alias("admin_id"), "verification_details", "admin_notes",
                 "status", "processed_at", "collection_date")
     cmds = live.select("lost_id_id", F.lit(COMMAND).alias("kind"), "seq", "ts", "action",
-                       "claim_id", "student_key", "admin_id", "verification_details", "admin_notes")
+                       "claim_id", "student_key", "admin_id", "verification_details", "admin_notes",
+                       "out_id")
     cols = [f.name for f in FOLD_INPUT.fields]
 
     def shape(df):
@@ -208,9 +225,10 @@ def _fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> Data
 def replay_fold(lost_ids: DataFrame, claims: DataFrame, students: DataFrame,
                 commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fold output, request-level refusals) for a command log; nothing is executed yet."""
-    guarded = request_guards(commands, students)
+    guarded = request_guards(commands, students).withColumn(
+        "out_id", F.coalesce(F.col("claim_id"), F.col("lost_id_id")))
     refused = guarded.filter(F.col("pre_reason").isNotNull())
-    live = guarded.filter(F.col("pre_reason").isNull())
+    live = _assign_missing_claim_keys(guarded.filter(F.col("pre_reason").isNull()), claims)
     fold_in = (_fold_input(lost_ids, claims, live)
                .repartition("lost_id_id")
                .sortWithinPartitions("lost_id_id", "kind", "seq"))
@@ -250,7 +268,7 @@ def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,
                   .select(*SCHEMAS["lost_ids"].fieldNames()))
     changed_items = item_state.select(F.col("id").alias("lost_id_id"))
     claim_cols = SCHEMAS["claims"].fieldNames()
-    next_claims = (claims.join(changed_items, "lost_id_id", "left_anti")
+    next_claims = (claims.join(changed_items, "lost_id_id", "left_anti").select(*claim_cols)
                    .unionByName(fold.filter(F.col("rec") == "claim").select(*claim_cols)))
 
     paths = {"lost_ids": f"{out_dir}/lost_ids.parquet", "claims": f"{out_dir}/claims.parquet",
@@ -301,6 +319,6 @@ def change_set(before: DataFrame, after: DataFrame, key: str = "id") -> DataFram
 
 def merge_change_set(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """Apply a change set: upsert inserts and updates by key, remove deletes."""
-    kept = table.join(changes.select(key), key, "left_anti")
+    kept = table.join(changes.select(key), key, "left_anti").select(*table.columns)
     upserts = changes.filter(F.col("op") != "delete").select(*table.columns)
     return kept.unionByName(upserts)

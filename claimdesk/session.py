@@ -112,3 +112,10 @@ def ship_package(spark: SparkSession) -> None:
             fh.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked through Hadoop so any cluster file system works."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath)

@@ -45,6 +45,13 @@ def work_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A local master runs on one machine, so a fresh local folder is shared by all tasks.
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="claimdesk-work-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")

@@ -123,8 +123,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table with its declared column names, order and types.
 
     Only the Parquet footer is consulted for the check; the scan itself is
-    lazy, so column pruning and filter pushdown still reach the files.
+    lazy, so column pruning and filter pushdown still reach the files.  The
+    desk's days and months are UTC, so the session time zone is set to UTC.
     """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(tables_dir, name))
     check_schema(name, df.schema)
     return df.select(*[f.name for f in SCHEMAS[name].fields])

@@ -210,10 +210,11 @@ def similar_texts(documents: DataFrame) -> DataFrame:
 
     component_id is the smallest doc_id reachable by links, itself included.
     Null texts and texts without words have no shingles and no links. Equal
-    sets count as one node. Neighbours in each prefix list are compared first;
-    what they connect needs no further comparison, so a large group of copies
-    costs about one pair per copy. All other pairs with a common prefix
-    element are then compared, so no link between components is missed.
+    sets count as one node. Each document is first compared with the first of
+    its size in every prefix list; what this connects needs no further
+    comparison, so a large group of copies costs few pairs per copy. All other
+    pairs with a common prefix element are then compared, so no link between
+    components is missed.
     doc_id must be unique; extra columns are ignored.
     """
     small_batches(documents.sparkSession)
@@ -223,18 +224,20 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     groups = nodes.groupBy("group_key").agg(F.min("node").alias("leader"))
 
     # Prefix lists of group leaders; an element that only one group has goes no further.
-    by_token = Window.partitionBy("token").orderBy("n", "leader")
+    # Sizes in one band always fit; the first group of a band stands for it.
+    by_token = Window.partitionBy("token").orderBy("band", "leader")
+    by_band = Window.partitionBy("token", "band").orderBy("leader")
     lists = (full.join(groups.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
              .select(F.col("doc_id").alias("leader"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "token"))
-             .withColumn("previous", F.lag(F.struct("leader", "n")).over(by_token))
-             .withColumn("next", F.lead("leader").over(by_token))
-             .filter("previous IS NOT NULL OR next IS NOT NULL").drop("next"))
+             .withColumn("band", F.floor(F.log(100 / PERCENT, "n")))
+             .withColumn("alone", F.lag("leader").over(by_token).isNull() & F.lead("leader").over(by_token).isNull())
+             .withColumn("head", F.first("leader").over(by_band))
+             .filter("NOT alone").drop("alone", "band"))
     lists = stored(lists, "prefix-lists")
 
     inside = Window.partitionBy("group_key").orderBy("node")
-    neighbours = (lists.filter(_sizes_fit("n", "previous.n"))
-                  .select(F.least("leader", "previous.leader").alias("a"), F.greatest("leader", "previous.leader").alias("b"))
-                  .union(nodes.select(F.lag("node").over(inside).alias("a"), F.col("node").alias("b")).filter("a IS NOT NULL"))
+    neighbours = (lists.filter("head < leader").select(F.col("head").alias("a"), F.col("leader").alias("b"))
+                  .union(nodes.select(F.first("node").over(inside).alias("a"), F.col("node").alias("b")).filter("a < b"))
                   .distinct())
     links = _verify(neighbours, sets, documents)
     found = connected_components(links)

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimdesk.llm.words import slices, small_batches, string_bytes
-from claimdesk.session import new_run_dir
+from claimdesk.llm.stored import stored
+from claimdesk.llm.words import slices, small_batches
 
 SEQUENCE_LENGTH = 1024
 END_OF_TEXT = 2
@@ -292,12 +292,7 @@ def pack_documents(documents: DataFrame, ranks_file: str, length: int = SEQUENCE
     Tokenized once: the pieces are stored in the shared work folder. doc_id
     must be unique. An empty input gives no rows; extra columns are ignored.
     """
-    spark = documents.sparkSession
-    folder = new_run_dir(spark, "token-pieces")
-    token_pieces(documents, ranks_file, length).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
-    placed = place_pieces(pieces.select("doc_id", "piece", "length"), length)
-    return pieces.join(placed.drop("length"), ["doc_id", "piece"])
+    return place_pieces(stored(token_pieces(documents, ranks_file, length), "token-pieces"), length)
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
@@ -315,6 +310,6 @@ def default_ranks_file() -> str:
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the whole documents table into sequences of 1024 tokens, with a checksum of each piece's ids."""
-    packed = pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), default_ranks_file())
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"),
-                         "sequence_id", "offset")
+    pieces = token_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"), default_ranks_file())
+    sums = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return place_pieces(stored(sums, "piece-sums"))

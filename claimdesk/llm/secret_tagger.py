@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdesk.llm.stored import stored
 from claimdesk.llm.words import hashes, mix, slices, small_batches, string_bytes, words
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -266,22 +267,15 @@ def train_tagger(documents: DataFrame, most_rows: int = TRAINING_ROWS) -> Tagger
     small_batches(documents.sparkSession)
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     sample = _with_lang(documents).join(F.broadcast(chosen), "doc_id", "left_semi")
-    windows = sample.mapInArrow(
-        _training_windows, "doc_id long, at long, secret boolean, features binary, tags binary")
-    rows = (windows.withColumn("turn", F.row_number().over(
-        _by_hash().partitionBy("secret"))).filter(F.col("turn") <= TRAINING_WINDOWS // 2)
-        .orderBy("doc_id", "at").toPandas())
+    windows = stored(sample.mapInArrow(
+        _training_windows, "doc_id long, at long, secret boolean, features binary, tags binary"), "tag-windows")
+    rows = pd.concat([windows.filter(F.col("secret") == kind).orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at")
+                      .limit(TRAINING_WINDOWS // 2).toPandas() for kind in (True, False)])
     shape = (len(rows), WINDOW)
     features = np.frombuffer(b"".join(rows["features"]), np.uint16).reshape(*shape, N_FEATURES)
     return fit_tagger(features, np.frombuffer(b"".join(rows["tags"]), np.int8).reshape(shape))
 
 
-def _by_hash():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at")
-
-
 def find_secrets(texts: pa.Array, langs: pa.Array, tagger: Tagger) -> list[list[tuple[int, int, int]]]:
     """(start, kind, end) of all secrets of each text, in code points and in order."""
     hints = pc.match_substring_regex(texts, HINT).to_pylist()

@@ -128,7 +128,7 @@ def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
                 ordered = _ordered_set(hashed[a:b], held.value)
                 n = len(ordered)
                 if not n:
-                    rows.append((0, None, None, [], b""))
+                    rows.append((0, None, None, np.zeros(0, np.int64), b""))
                     continue
                 prefix = ordered[:n - -(-PERCENT * n // 100) + 1]
                 other = mix(ordered)
@@ -140,7 +140,7 @@ def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(size, pa.int64()), pa.array(key, pa.binary()),
                  pa.array(group, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefix).astype(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefix))),
                  pa.array(parity, pa.binary())],
                 names=["doc_id", "n_shingles", "set_key", "group_key", "prefix", "parity"])
 

@@ -113,9 +113,9 @@ def find_notices(text: list[str], notices: list[tuple[str, list[str]]],
         done = -1
         for k in sorted({p - notice.index(w) for w in rare for p in places.get(w, ())}):
             slack = 2 + len(notice) // 4
-            if k - slack < done:
+            if k + len(notice) // 2 <= done:
                 continue
-            start = max(0, k - slack)
+            start = max(done + 1, k - slack)
             pairs = align(text[start:k + len(notice) + slack], notice)
             if pairs and len(pairs) >= least * len(notice):
                 found.append((name, len(pairs) / len(notice), start + pairs[0][0], start + pairs[-1][0]))

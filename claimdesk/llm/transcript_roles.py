@@ -52,7 +52,8 @@ def count_roles(labelled: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]
         table.setdefault(row["sign"], np.full(3, 0.1))[ROLES.index(row["role"])] += row["count"]
         signs[ROLES.index(row["role"])] += row["count"]
     order = Window.partitionBy("conv_id").orderBy("turn", "text")
-    steps = np.ones((3, 3))
+    # A role that follows another rarely is as likely as it is common; one that is never seen, hardly at all.
+    steps = np.tile((signs - 0.99) / (signs - 0.99).sum(), (3, 1))
     for row in (known.withColumn("before", F.lag("role").over(order)).filter("before IS NOT NULL")
                 .groupBy("before", "role").count().collect()):
         steps[ROLES.index(row["before"]), ROLES.index(row["role"])] += row["count"]

@@ -51,9 +51,9 @@ _ACCENTED, _PLAIN = _accent_table()
 
 
 def fold(col: Column | str) -> Column:
-    """Lower case with accents removed, for wildcard matching."""
+    """Lower case without accents, be they part of a letter or characters of their own."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.translate(F.lower(c), _ACCENTED, _PLAIN)
+    return F.regexp_replace(F.translate(F.lower(c), _ACCENTED, _PLAIN), r"\p{M}", "")
 
 
 def normalize_space(col: Column | str) -> Column:
@@ -87,8 +87,7 @@ class SearchTerm:
         while i < len(term):
             c = term[i]
             if c == "\\" and i + 1 < len(term):
-                tokens.append(("lit", term[i + 1]) if term[i + 1] in "%_\\"
-                              else ("lit", term[i + 1]))
+                tokens.append(("lit", term[i + 1]))
                 i += 2
                 continue
             if c == "%":

@@ -29,40 +29,32 @@ from claimdesk.sources.tables import SCHEMAS
 OUTCOME = ["seq", "accepted", "reason", "id"]
 
 
-def first_wins(requests: DataFrame, families: list[DataFrame], max_rounds: int = 10000) -> DataFrame:
+def first_wins(requests: DataFrame, families: list[DataFrame]) -> DataFrame:
     """Settle which requests win when an earlier winner refuses later ones on a shared key.
 
     ``requests`` holds the candidate ``seq`` values; each frame of
     ``families`` holds (seq, k) rows, the keys a request claims within one
-    key family.  Taken in seq order, a request wins unless an earlier winner
-    shares a key with it.  Each round accepts every undecided request that
-    is the earliest undecided holder of all its keys (at least the globally
-    earliest one), then refuses the undecided requests sharing a key with a
-    new winner.  Round results are checkpointed, so lineage stays short.
-    Returns (seq, won).
+    key family; a null key conflicts with nothing.  Taken in seq order, a
+    request wins unless an earlier winner shares a key with it.  Each round
+    accepts every open request that is the first open holder of all its keys
+    and refuses those that share a key with it, so the first open request is
+    always decided and the rounds come to an end.  Only the keys of open
+    requests are carried from round to round.  Returns (seq, won).
     """
-    undecided = requests.select("seq").distinct().checkpoint(eager=True)
-    decided: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
-        live = [f.join(undecided, "seq", "left_semi") for f in families]
-        losers = [u.join(u.groupBy("k").agg(F.min("seq").alias("_m")), "k")
-                  .filter(F.col("seq") != F.col("_m")).select("seq") for u in live]
-        blocked = reduce(DataFrame.unionByName, losers) if losers else None
-        winners = undecided if blocked is None else undecided.join(blocked, "seq", "left_anti")
-        winners = winners.checkpoint(eager=True)
-        refused = [u.join(u.join(winners, "seq", "left_semi").select("k").distinct(), "k", "left_semi")
-                   .select("seq") for u in live]
-        out = winners.select("seq", F.lit(True).alias("won"))
-        if refused:
-            lost = reduce(DataFrame.unionByName, refused).join(winners, "seq", "left_anti").distinct()
-            out = out.unionByName(lost.select("seq", F.lit(False).alias("won")))
-        out = out.checkpoint(eager=True)
+    keys = reduce(DataFrame.unionByName, [
+        f.select("seq", F.lit(i).alias("family"), F.col("k").cast("string").alias("k")) for i, f in enumerate(families)])
+    seqs = requests.select("seq").distinct().checkpoint()
+    open_ = keys.filter("k IS NOT NULL").join(seqs, "seq", "left_semi").distinct().checkpoint()
+    decided = [seqs.join(open_, "seq", "left_anti").select("seq", F.lit(True).alias("won"))]
+    while not open_.isEmpty():
+        firsts = open_.groupBy("family", "k").agg(F.min("seq").alias("first"))
+        marked = open_.join(firsts, ["family", "k"]).checkpoint()
+        winners = marked.groupBy("seq").agg(F.max(F.col("first") < F.col("seq")).alias("late")).filter("NOT late").select("seq")
+        lost = marked.filter("first < seq").join(winners.toDF("first"), "first", "left_semi").select("seq").distinct()
+        out = (winners.withColumn("won", F.lit(True)).unionByName(lost.withColumn("won", F.lit(False)))).checkpoint()
         decided.append(out)
-        undecided = undecided.join(out, "seq", "left_anti").checkpoint(eager=True)
-    return reduce(DataFrame.unionByName, decided) if decided else \
-        requests.select("seq", F.lit(True).alias("won")).limit(0)
+        open_ = open_.join(out, "seq", "left_anti").checkpoint()
+    return reduce(DataFrame.unionByName, decided)
 
 
 def _new_keys(accepted: DataFrame, table: DataFrame) -> DataFrame:
@@ -75,8 +67,9 @@ def _new_keys(accepted: DataFrame, table: DataFrame) -> DataFrame:
 def append_with_defaults(lost_ids: DataFrame, new_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Append every registration row with new increasing keys and default values.
 
-    Returns (appended rows, next items table).  No validation: an unparsable
-    date is stored as NULL.
+    Returns (summary of the new rows, full new rows).  The table itself is not
+    rewritten: its next version is the table plus the new rows.  No validation:
+    an unparsable date is stored as NULL.
     """
     keyed = new_items.join(_new_keys(new_items, lost_ids), "seq")
     rows = keyed.select(
@@ -89,7 +82,7 @@ def append_with_defaults(lost_ids: DataFrame, new_items: DataFrame) -> tuple[Dat
     appended = rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
                              else F.lit(None).cast(f.dataType).alias(f.name) for f in item_cols.fields])
     return (rows.select("seq", "id", "id_type", "status", "created_at", "updated_at"),
-            lost_ids.unionByName(appended))
+            appended)
 
 
 def register_students(students: DataFrame, signups: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -172,7 +172,10 @@ def request_guards(commands: DataFrame, students: DataFrame) -> DataFrame:
     """Commands (repeats dropped) with the student key and the request-level refusal, if any."""
     cmds = commands.dropDuplicates(["seq"])
     keys = students.select("student_id", F.col("id").alias("student_key"))
-    cmds = cmds.join(keys, "student_id", "left")
+    # Decisions and deletions name no student; joining them would gather all their null keys in one task.
+    by_student = F.coalesce(F.col("action").isin("submit", "cancel"), F.lit(False)) & F.col("student_id").isNotNull()
+    cmds = (cmds.filter(by_student).join(keys, "student_id", "left")
+            .unionByName(cmds.filter(~by_student), allowMissingColumns=True))
     a = F.col("action")
     pre = (F.when(~F.coalesce(a.isin(*ACTIONS), F.lit(False)), F.lit("unknown_action"))
            .when((a == "submit") & ~claim_request_ok(F.col("lost_id_id"),

@@ -52,8 +52,8 @@ def dashboard_overview(lost_ids: DataFrame, claims: DataFrame, students: DataFra
 def dashboard_recent(lost_ids: DataFrame, claims: DataFrame, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """New items, new claims and hand-overs of the last seven days."""
     cutoff = days_before(as_of, 7)
-    items = lost_ids.agg(_count_if(F.col("created_at") >= cutoff).alias("new_lost_ids"))
-    cl = claims.agg(
+    items = lost_ids.filter(F.col("created_at") >= cutoff).agg(F.count("*").alias("new_lost_ids"))
+    cl = claims.filter((F.col("claim_date") >= cutoff) | (F.col("collection_date") >= cutoff)).agg(
         _count_if(F.col("claim_date") >= cutoff).alias("new_claims"),
         _count_if((F.col("status") == "collected") & (F.col("collection_date") >= cutoff))
         .alias("recent_collections"))
@@ -138,8 +138,10 @@ def collection_times(claims: DataFrame, as_of=SNAPSHOT_AS_OF, days: int = 30) ->
 
 def backlog_alerts(lost_ids: DataFrame, claims: DataFrame, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """Items added in the last day; claims pending over a week; approvals uncollected over two weeks."""
-    items = lost_ids.agg(_count_if(F.col("created_at") >= days_before(as_of, 1)).alias("recent_activity"))
-    cl = claims.agg(
+    items = lost_ids.filter(F.col("created_at") >= days_before(as_of, 1)).agg(F.count("*").alias("recent_activity"))
+    waiting = (((F.col("status") == "pending") & (F.col("claim_date") < days_before(as_of, 7)))
+               | ((F.col("status") == "approved") & (F.col("processed_at") < days_before(as_of, 14))))
+    cl = claims.filter(waiting).agg(
         _count_if((F.col("status") == "pending") & (F.col("claim_date") < days_before(as_of, 7)))
         .alias("stuck_claims"),
         _count_if((F.col("status") == "approved") & (F.col("processed_at") < days_before(as_of, 14)))

@@ -29,23 +29,13 @@ def validate_signups(signups: DataFrame) -> DataFrame:
     t = {c: V.empty_if_null(strip(F.col(c))) for c in
          ["student_id", "firstName", "lastName", "email", "phone"]}
     pw = F.coalesce(F.col("password_length"), F.lit(0))
-    checks = [
-        ("student_id", ~V.non_empty(t["student_id"]), "Student ID is required"),
-        ("student_id", ~V.matches(t["student_id"], V.DIGITS_10),
-         "Student ID must be at least 10 digits"),
-        ("firstName", ~V.non_empty(t["firstName"]), "First name is required"),
-        ("firstName", ~V.matches(t["firstName"], V.ASCII_LETTERS),
-         "First name must contain only letters"),
-        ("lastName", ~V.non_empty(t["lastName"]), "Last name is required"),
-        ("lastName", ~V.matches(t["lastName"], V.ASCII_LETTERS),
-         "Last name must contain only letters"),
-        ("email", ~V.non_empty(t["email"]), "Email is required"),
-        ("email", ~V.matches(t["email"], V.EMAIL), "Please provide a valid email"),
-        ("phone", ~V.non_empty(t["phone"]), "Phone number is required"),
-        ("phone", ~V.matches(t["phone"], V.DIGITS_10), "Phone number must be at least 10 digits"),
-        ("password", ~(pw >= 1), "Password is required"),
-        ("password", ~(pw >= 8), "Password must be at least 8 characters"),
-    ]
+    checks = [rule for name, pattern, what in (
+        ("student_id", V.DIGITS_10, "10 or more digits"), ("firstName", V.ASCII_LETTERS, "letters A-Z"),
+        ("lastName", V.ASCII_LETTERS, "letters A-Z"), ("email", V.EMAIL, "name@domain"),
+        ("phone", V.DIGITS_10, "10 or more digits"))
+        for rule in ((name, ~V.non_empty(t[name]), f"{name}: empty"),
+                     (name, ~V.matches(t[name], pattern), f"{name}: expected {what}"))]
+    checks += [("password", ~(pw >= least), f"password: fewer than {least} characters") for least in (1, 8)]
     return _result(signups, checks)
 
 

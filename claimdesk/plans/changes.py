@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.operators import changes as C
+from claimdesk.operators import claim_actions as CA
 from claimdesk.operators import lifecycle as LC
 from claimdesk.operators.listings import claim_receipt
 from claimdesk.session import new_run_dir
@@ -28,10 +29,10 @@ def _write(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> di
 
 
 def append_with_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, nxt = C.append_with_defaults(read_table(spark, tables_dir, "lost_ids"),
+    rows, added = C.append_with_defaults(read_table(spark, tables_dir, "lost_ids"),
                                        read_table(spark, tables_dir, "new_items"))
     folder = new_run_dir(spark, "append-items")
-    return _write(spark, folder, {"lost_ids": nxt, "appended": rows})["appended"]
+    return _write(spark, folder, {"new_lost_ids": added, "appended": rows})["appended"]
 
 
 def register_students(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,65 +64,68 @@ def bulk_approve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write(spark, folder, {"outcomes": outcomes, "claims": nxt})["outcomes"]
 
 
-def _replay(spark: SparkSession, tables_dir: str, action: str | None, name: str):
+def _replay(spark: SparkSession, tables_dir: str, name: str):
     s = Snapshot.read(spark, tables_dir)
     commands = read_table(spark, tables_dir, "commands")
-    if action is not None:
-        commands = commands.filter(F.col("action") == action)
     folder = new_run_dir(spark, name)
     return s, folder, LC.replay(spark, s.lost_ids, s.claims, s.students, commands, folder)
 
 
-def _single(out: dict[str, DataFrame]) -> DataFrame:
-    return out["outcomes"].select(*C.OUTCOME)
+def _claim_action(spark: SparkSession, tables_dir: str, action, name: str, by_student: bool = False):
+    """Apply one action's commands; write the outcomes and the next snapshot."""
+    s = Snapshot.read(spark, tables_dir)
+    people = [s.students] if by_student else []
+    folder = new_run_dir(spark, name)
+    out = _write(spark, folder, action(s.lost_ids, s.claims, *people, read_table(spark, tables_dir, "commands")))
+    return s, folder, out
 
 
 def submit_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _single(_replay(spark, tables_dir, "submit", "submit-claims")[2])
+    return _claim_action(spark, tables_dir, CA.submit, "submit-claims", by_student=True)[2]["outcomes"]
 
 
 def cancel_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _single(_replay(spark, tables_dir, "cancel", "cancel-claims")[2])
+    return _claim_action(spark, tables_dir, CA.cancel, "cancel-claims", by_student=True)[2]["outcomes"]
 
 
 def approve_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approvals; also writes the receipts of the approved claims beside the next tables."""
-    s, folder, out = _replay(spark, tables_dir, "approve", "approve-claims")
+    s, folder, out = _claim_action(spark, tables_dir, CA.approve, "approve-claims")
     approved = out["outcomes"].filter("accepted").select("id")
     receipts = claim_receipt(out["claims"].join(approved, "id", "left_semi"), s.lost_ids, s.students)
     _write(spark, folder, {"receipts": receipts})
-    return _single(out)
+    return out["outcomes"]
 
 
 def reject_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _single(_replay(spark, tables_dir, "reject", "reject-claims")[2])
+    return _claim_action(spark, tables_dir, CA.reject, "reject-claims")[2]["outcomes"]
 
 
 def collect_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _single(_replay(spark, tables_dir, "collect", "collect-claims")[2])
+    return _claim_action(spark, tables_dir, CA.collect, "collect-claims")[2]["outcomes"]
 
 
 def delete_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deletions; also lists the image files the deleted items release."""
-    s, folder, out = _replay(spark, tables_dir, "delete_item", "delete-items")
+    s, folder, out = _claim_action(spark, tables_dir, CA.delete, "delete-items")
     deleted = out["outcomes"].filter("accepted").select("id")
     released = (s.lost_ids.join(deleted, "id", "left_semi")
                 .filter(F.col("image_filename").isNotNull()).select("id", "image_filename"))
     _write(spark, folder, {"released_images": released})
-    return _single(out)
+    return out["outcomes"]
 
 
 def replay_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _replay(spark, tables_dir, None, "replay")[2]["outcomes"].select(*LC.OUTCOME_COLUMNS)
+    return _replay(spark, tables_dir, "replay")[2]["outcomes"].select(*LC.OUTCOME_COLUMNS)
 
 
 def lifecycle_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LC.outcome_counts(_replay(spark, tables_dir, None, "replay")[2]["outcomes"])
+    return LC.outcome_counts(_replay(spark, tables_dir, "replay")[2]["outcomes"])
 
 
 def claims_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change set from the snapshot claims to the replayed claims, merged back as a check."""
-    s, folder, out = _replay(spark, tables_dir, None, "replay")
+    s, folder, out = _replay(spark, tables_dir, "replay")
     changes = _write(spark, folder, {"claims_changes": LC.change_set(s.claims, out["claims"])})
     merged = LC.merge_change_set(s.claims, changes["claims_changes"])
     _write(spark, folder, {"claims_merged": merged})

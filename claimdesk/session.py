@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,38 +39,23 @@ def build_session(master: str = "local[*]", app_name: str = "claimdesk",
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, stream checkpoints and sinks.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs that write
-    intermediate results refuse to run without one, because a folder local
-    to one machine would not survive the loss of an executor.
+    It is the session's ``spark.checkpoint.dir``, else one under
+    ``spark.sql.warehouse.dir``.  A warehouse on one machine's disk serves
+    local sessions only: on a cluster it would not survive the loss of an
+    executor, so it is refused there.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.startswith("local"):
-        # A local master runs on one machine, so a fresh local folder is shared by all tasks.
-        import tempfile
-
-        folder = tempfile.mkdtemp(prefix="claimdesk-work-")
-        spark.sparkContext.setCheckpointDir(folder)
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = context._jvm.org.apache.hadoop.fs.Path(spark.conf.get("spark.sql.warehouse.dir"))
+        system = warehouse.getFileSystem(context._jsc.hadoopConfiguration())
+        if system.getScheme() == "file" and not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        context.setCheckpointDir(f"{system.makeQualified(warehouse).toString()}/_work")
+        folder = context.getCheckpointDir()
     return folder
 
 
-def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as the work folder only when the session names none.
-
-    For local runs and tests; on a cluster ``spark.checkpoint.dir`` is set.
-    """
-    try:
-        return work_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return work_dir(spark)
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the work folder for one run of a job."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -15,14 +15,17 @@ JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "mode": "PERMISSIVE"}
 def parse_json_lines(lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Split text lines (column ``value``) into typed rows and malformed lines.
 
-    A line is well formed when it parses as JSON (``try_parse_json``); those
-    are typed with ``from_json`` against the declared schema.  The rest are
-    returned with their raw text.
+    A line is well formed when it is one JSON object whose values fit the
+    declared types.  Malformed lines come with their raw text (``raw``) and
+    how often each occurs (``n_lines``).
     """
-    checked = lines.withColumn("_ok", F.try_parse_json("value").isNotNull())
-    good = (checked.filter("_ok")
-            .select(F.from_json("value", schema, JSON_OPTIONS).alias("r")).select("r.*"))
-    bad = checked.filter(~F.col("_ok")).select(F.col("value").alias("raw"))
+    marked = T.StructType([*schema.fields, T.StructField("_malformed", T.StringType())])
+    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_malformed"}
+    parsed = lines.select("value", F.from_json("value", marked, options).alias("r"))
+    ok = (F.col("value").rlike(r"^\s*\{") & F.try_parse_json("value").isNotNull()
+          & F.col("r").isNotNull() & F.col("r._malformed").isNull())
+    good = parsed.filter(ok).select("r.*").drop("_malformed")
+    bad = parsed.filter(~F.coalesce(ok, F.lit(False))).groupBy(F.col("value").alias("raw")).agg(F.count("*").alias("n_lines"))
     return good, bad
 
 
@@ -34,5 +37,5 @@ def ingest_commands(spark: SparkSession, path: str, quarantine_dir: str) -> tupl
     lines = spark.read.text(path)
     good, bad = parse_json_lines(lines, SCHEMAS["commands"])
     bad.write.mode("errorifexists").parquet(quarantine_dir)
-    n_bad = spark.read.parquet(quarantine_dir).count()
-    return good, n_bad
+    n_bad = spark.read.parquet(quarantine_dir).agg(F.sum("n_lines")).first()[0]
+    return good, n_bad or 0

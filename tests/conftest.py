@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from claimdesk.session import build_session, ensure_work_dir
+from claimdesk.session import build_session
 
 
 def data_root() -> str:
@@ -20,7 +20,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "claimdesk-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    ensure_work_dir(session, tempfile.mkdtemp(prefix="claimdesk-test-work-"))
+    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="claimdesk-test-work-"))
     yield session
     session.stop()
 

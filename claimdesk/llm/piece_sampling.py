@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdesk.llm.words import mix, slices, small_batches, string_bytes, windows
+from claimdesk.llm.words import growing_windows, mix, slices, small_batches, string_bytes, windows
 
 SPACE = "▁"  # stands for a space in the vocabulary
 #: Pieces have spaces only in front, so a text can be cut before each run of spaces.
@@ -72,10 +72,11 @@ class PieceLattice:
         """Begin, end, id and weight of every piece found; id -1 stands for a character in bytes."""
         begin, end, ids, weight = [], [], [], []
         single = np.zeros(len(points), bool)
-        for n, keys, piece, weights, seen in self._by_length:
-            if n > len(points):
-                break
-            hashed = windows(points, n)
+        pieces = {n: rest for n, *rest in self._by_length}
+        for n, hashed in enumerate(growing_windows(points, max(pieces)), 1):
+            if n not in pieces:
+                continue
+            keys, piece, weights, seen = pieces[n]
             at = np.flatnonzero(seen[hashed & np.uint64(_TABLE - 1)] & (unit[:len(unit) - n + 1] == unit[n - 1:]))
             place = np.minimum(np.searchsorted(keys, hashed[at]), len(keys) - 1)
             hit = keys[place] == hashed[at]

@@ -120,3 +120,11 @@ def windows(values: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(_BASE) + values[k:k + n]
     return mix(out)
+
+
+def growing_windows(values: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """``windows(values, size)`` for each size from 1 to ``most``, each made from the one before."""
+    raw = np.zeros(len(values), np.uint64)
+    for k in range(min(most, len(values))):
+        raw = raw[:len(values) - k] * np.uint64(_BASE) + values[k:]
+        yield mix(raw)

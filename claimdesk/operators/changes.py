@@ -258,3 +258,13 @@ def bulk_approve(claims: DataFrame, bulk_approvals: DataFrame) -> tuple[DataFram
           if c == "processed_at" else F.col(c)
           for c in SCHEMAS["claims"].fieldNames()])
     return outcome, nxt
+
+
+def keep_later_update(items: DataFrame, earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """``items`` with the later update time where an earlier stage changed the item too.
+
+    ``changed`` holds the keys (``id``) that the earlier stage set, ``earlier`` its table.
+    """
+    before = earlier.join(changed.select("id").distinct(), "id", "left_semi").select("id", F.col("updated_at").alias("_before"))
+    return (items.join(before, "id", "left")
+            .withColumn("updated_at", F.greatest("updated_at", "_before")).select(*items.columns))

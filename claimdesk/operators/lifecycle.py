@@ -186,13 +186,13 @@ def request_guards(commands: DataFrame, students: DataFrame) -> DataFrame:
     return cmds.withColumn("pre_reason", pre)
 
 
-def _assign_missing_claim_keys(live: DataFrame, claims: DataFrame) -> DataFrame:
-    """Give submits that carry no claim key a new one above every known key, in seq order."""
+def _assign_missing_claim_keys(live: DataFrame, claims: DataFrame, commands: DataFrame) -> DataFrame:
+    """Give submits that carry no claim key a new one above every stored or requested key, in seq order."""
     from claimdesk.functions.ordering import with_position
 
     missing = live.filter((F.col("action") == "submit") & F.col("claim_id").isNull())
     top = (claims.select(F.col("id").alias("k"))
-           .unionByName(live.select(F.col("claim_id").alias("k")))
+           .unionByName(commands.select(F.col("claim_id").alias("k")))
            .agg(F.coalesce(F.max("k"), F.lit(0)).alias("_top")))
     keys = (with_position(missing.select("seq"), [F.col("seq").asc()], "_rank")
             .crossJoin(top).select("seq", (F.col("_top") + F.col("_rank")).alias("_new_key")))
@@ -231,7 +231,7 @@ def replay_fold(lost_ids: DataFrame, claims: DataFrame, students: DataFrame,
     guarded = request_guards(commands, students).withColumn(
         "out_id", F.coalesce(F.col("claim_id"), F.col("lost_id_id")))
     refused = guarded.filter(F.col("pre_reason").isNotNull())
-    live = _assign_missing_claim_keys(guarded.filter(F.col("pre_reason").isNull()), claims)
+    live = _assign_missing_claim_keys(guarded.filter(F.col("pre_reason").isNull()), claims, commands)
     fold_in = (_fold_input(lost_ids, claims, live)
                .repartition("lost_id_id")
                .sortWithinPartitions("lost_id_id", "kind", "seq"))

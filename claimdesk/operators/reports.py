@@ -198,6 +198,25 @@ def available_id_types(lost_ids: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what the reports return over the snapshot
 # as of 2024-12-01 00:00:00 UTC with default parameters.
+def item_turnover(lost_ids: DataFrame, claims: DataFrame) -> DataFrame:
+    """Cards registered and handed over per month, with the median days from found date to hand-over.
+
+    A card counts once, in the month of its earliest hand-over.
+    """
+    handed = (claims.filter((F.col("status") == "collected") & F.col("collection_date").isNotNull())
+              .groupBy(F.col("lost_id_id").alias("id")).agg(F.min("collection_date").alias("handed_over")))
+    returned = (lost_ids.select("id", "found_date").join(handed, "id")
+                .groupBy(F.date_format("handed_over", "yyyy-MM").alias("month"))
+                .agg(F.count("*").alias("cards_returned"),
+                     F.median(F.datediff(F.to_date("handed_over"), "found_date")).alias("median_days")))
+    registered = (lost_ids.filter(F.col("created_at").isNotNull())
+                  .groupBy(F.date_format("created_at", "yyyy-MM").alias("month"))
+                  .agg(F.count("*").alias("cards_registered")))
+    return registered.join(returned, "month", "full").select(
+        "month", F.coalesce("cards_registered", F.lit(0)).alias("cards_registered"),
+        F.coalesce("cards_returned", F.lit(0)).alias("cards_returned"), "median_days")
+
+
 DASHBOARD_OVERVIEW_SQL = """
 SELECT i.total_lost_ids, i.available_ids, i.claimed_ids, i.returned_ids,
        c.total_claims, c.pending_claims, s.total_students,
@@ -307,3 +326,12 @@ WHERE c.claim_date >= TIMESTAMPTZ '2024-11-01 00:00:00+00' GROUP BY l.id_type
 AVAILABLE_ID_TYPES_SQL = """
 SELECT id_type, count(*) AS count FROM lost_ids WHERE status = 'available' GROUP BY id_type
 """
+
+ITEM_TURNOVER_SQL = """
+WITH h AS (SELECT lost_id_id, min(collection_date) AS t FROM claims WHERE status = 'collected' GROUP BY 1),
+r AS (SELECT strftime(h.t, '%Y-%m') AS month, count(*) AS n, median(CAST(h.t AS DATE) - l.found_date) AS days
+      FROM lost_ids l JOIN h ON h.lost_id_id = l.id WHERE h.t IS NOT NULL GROUP BY 1),
+c AS (SELECT strftime(created_at, '%Y-%m') AS month, count(*) AS n FROM lost_ids WHERE created_at IS NOT NULL GROUP BY 1)
+SELECT coalesce(c.month, r.month) AS month, coalesce(c.n, 0), coalesce(r.n, 0), r.days
+FROM c FULL JOIN r ON c.month = r.month
+"""

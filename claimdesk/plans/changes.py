@@ -8,14 +8,19 @@ overwritten.
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdesk.operators import archives as AR
 from claimdesk.operators import changes as C
 from claimdesk.operators import claim_actions as CA
 from claimdesk.operators import lifecycle as LC
 from claimdesk.operators.listings import claim_receipt
 from claimdesk.session import new_run_dir
+from claimdesk.sources.sinks import read_csv, write_csv
 from claimdesk.sources.tables import Snapshot, read_table
 
 
@@ -130,3 +135,80 @@ def claims_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = LC.merge_change_set(s.claims, changes["claims_changes"])
     _write(spark, folder, {"claims_merged": merged})
     return changes["claims_changes"]
+
+
+def archive_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write old finished claims to an archive by month and the rest as the next claims table."""
+    archived, live = AR.split_old_claims(read_table(spark, tables_dir, "claims"), read_table(spark, tables_dir, "lost_ids"))
+    folder = new_run_dir(spark, "archive-claims")
+    archived.write.partitionBy("archive_month").parquet(f"{folder}/archive.parquet")
+    _write(spark, folder, {"claims": live})
+    return spark.read.schema(archived.schema).parquet(f"{folder}/archive.parquet")
+
+
+def pseudonymised_export(spark: SparkSession, tables_dir: str, secret: str | None = None,
+                         min_students: int = 5) -> DataFrame:
+    """Write coded claims as CSV.
+
+    The secret is the argument, else ``spark.claimdesk.exportSecret``, else a
+    random one, whose codes match no other export.
+    """
+    s = Snapshot.read(spark, tables_dir)
+    secret = secret or spark.conf.get("spark.claimdesk.exportSecret", None) or secrets.token_hex(32)
+    rows = AR.pseudonymised_claims(s.claims, s.lost_ids, s.students, secret, min_students)
+    folder = new_run_dir(spark, "pseudonymised-export")
+    write_csv(rows, folder)
+    return read_csv(spark, folder, rows.schema)
+
+
+def student_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages to students about the decisions in the command log."""
+    s, _, out = _replay(spark, tables_dir, "student-updates")
+    return AR.student_updates(out["outcomes"], read_table(spark, tables_dir, "commands"), s.lost_ids, s.claims, s.students)
+
+
+def roll_forward_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all requests to the snapshot: signups, registrations, edits, bulk approvals, then commands.
+
+    Each stage starts from the tables that the stage before wrote.  The run's
+    folder ends up with the next snapshot, the refused requests with their
+    reasons and the image files that edits and deletions released.  Returns the
+    changed rows of the snapshot tables.
+    """
+    t = lambda n: read_table(spark, tables_dir, n)
+    s = Snapshot.read(spark, tables_dir)
+    folder = new_run_dir(spark, "roll-forward")
+
+    outcomes, students = C.register_students(s.students, t("signups"))
+    signups = _write(spark, f"{folder}/signups", {"outcomes": outcomes})["outcomes"]
+    students = _write(spark, f"{folder}/snapshot", {"students": students, "admins": s.admins})["students"]
+    outcomes, items = C.register_items(s.lost_ids, t("new_items"), t("uploads"), s.admins)
+    added = _write(spark, f"{folder}/new_items", {"outcomes": outcomes, "lost_ids": items})
+    outcomes, items, released = C.patch_items(added["lost_ids"], t("item_patches"), t("uploads"))
+    items = C.keep_later_update(items, added["lost_ids"], added["outcomes"].filter("accepted"))
+    edited = _write(spark, f"{folder}/item_patches", {"outcomes": outcomes, "lost_ids": items, "released": released})
+    outcomes, claims = C.bulk_approve(s.claims, t("bulk_approvals"))
+    bulk = _write(spark, f"{folder}/bulk_approvals", {"outcomes": outcomes, "claims": claims})
+    final = LC.replay(spark, edited["lost_ids"], bulk["claims"], students, t("commands"), f"{folder}/commands")
+    changed = added["outcomes"].unionByName(edited["outcomes"]).filter("accepted")
+    last = _write(spark, f"{folder}/snapshot", {
+        "lost_ids": C.keep_later_update(final["lost_ids"], edited["lost_ids"], changed), "claims": final["claims"]})
+
+    stages = {"signups": signups, "new_items": added["outcomes"], "item_patches": edited["outcomes"],
+              "bulk_approvals": bulk["outcomes"], "commands": final["outcomes"]}
+    refused = reduce(DataFrame.unionByName, [
+        o.filter("NOT accepted").select(F.lit(name).alias("requests"), "seq", "reason") for name, o in stages.items()])
+    deleted = (edited["lost_ids"].filter("image_filename IS NOT NULL").select("id", "image_filename")
+               .join(last["lost_ids"], "id", "left_anti"))
+    _write(spark, folder, {"refused": refused,
+                           "released_images": edited["released"].select("id", "image_filename").unionByName(deleted)})
+
+    # Claims submitted without a key got one in the replay; the report shows them without.
+    named = t("commands").select(F.col("claim_id").alias("id")).distinct().withColumn("named", F.lit(True))
+    claim_changes = LC.change_set(s.claims, last["claims"]).join(named, "id", "left").withColumn(
+        "id", F.when((F.col("op") != "insert") | F.col("named"), F.col("id")))
+    changes = {"students": LC.change_set(s.students, students).withColumn("status", F.lit(None).cast("string")),
+               "lost_ids": LC.change_set(s.lost_ids, last["lost_ids"]), "claims": claim_changes}
+    report = reduce(DataFrame.unionByName, [
+        c.select(F.lit(name).alias("table"), "id", "op", "status") for name, c in changes.items()])
+    return _write(spark, folder, {"changes": report})["changes"]

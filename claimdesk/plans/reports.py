@@ -59,3 +59,7 @@ def claims_by_id_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def available_id_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.available_id_types(read_table(spark, tables_dir, "lost_ids"))
+
+
+def item_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.item_turnover(read_table(spark, tables_dir, "lost_ids"), read_table(spark, tables_dir, "claims"))

@@ -1,10 +1,11 @@
-"""Shared pieces of the streaming jobs: sources, finite runs and upsert sinks."""
+"""Shared pieces of the streaming jobs: sources, finite runs and their remaining state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdesk.session import path_exists
 from claimdesk.sources.tables import SCHEMAS, table_path
 
 
@@ -43,25 +44,13 @@ def run_available(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def versioned_writer(path: str):
-    """foreachBatch function writing each micro-batch under its batch id.
+def stream_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame | None:
+    """What a stopped stream still holds in its operator of that name, as (key, value) rows.
 
-    Rewriting a batch after a failure replaces that batch's folder, so a
-    retried batch is not counted twice.
+    Reading does not change the state; None if the stream has not run a batch yet.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return write
-
-
-def latest_versions(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """The newest written version of every key of a versioned sink."""
-    from claimdesk.session import path_exists
-
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
-    cols = [c for c in schema.fieldNames() if c not in keys]
-    return (rows.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_v"))
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols]))
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return None
+    number = (spark.read.format("state-metadata").load(checkpoint)
+              .filter(F.col("operatorName") == operator).agg(F.max("operatorId")).first()[0])
+    return spark.read.format("statestore").option("operatorId", number).load(checkpoint)

@@ -1,14 +1,16 @@
-"""The claim lifecycle applied in request-time order within a watermark.
-
-Commands can arrive out of order: a request's time (``ts``) may trail
-requests already seen.  This stream holds each item's commands in its state
-until the watermark (newest time seen minus ``delay``) passes them, then
-applies them in (ts, seq) order with the same transition as the batch
-replay.  A command arriving behind the watermark, or older than one already
-applied to its item, is not applied: it is emitted with reason ``late`` so
-it can be repaired by a batch replay of the full log.  Commands still held
-when a finite run ends are applied by a later run once newer commands move
-the watermark past them.
+"""The claim lifecycle applied in request-time order within a lateness allowance.
+
+Commands can arrive out of order: a request's time (``ts``) may trail requests
+already seen.  A command is late if it trails the newest time seen at a lower
+seq by ``delay`` or more.  The rule depends on the log alone, not on how it is
+cut into files or batches.  Late commands are not applied; they are listed with
+reason ``late``, to be repaired by a replay of the full log.
+
+The work is two streams.  The first marks late commands as they arrive.  The
+second holds each item's other commands in its state until the watermark
+passes them, then applies them in (ts, seq) order.  Reading the result adds
+the outcomes of commands still held, as if nothing more arrived; the stored
+state stays as it is, so a later run goes on from there.
 """
 
 from __future__ import annotations
@@ -18,106 +20,85 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from claimdesk.operators.claim_rules import ItemState, Outcome, apply_command
-from claimdesk.session import ship_package
-from claimdesk.streaming.common import run_available
-from claimdesk.streaming.lifecycle import (OUTPUT, _deltas, _dump, _load, _none, _opt_int,
-                                           _seed_from, request_guards_stream, snapshot_seeds)
+from claimdesk.operators.analytics import with_newest_seen
+from claimdesk.session import path_exists, ship_package
+from claimdesk.sources.tables import SCHEMAS
+from claimdesk.streaming.common import run_available, stream_state
+from claimdesk.streaming.lifecycle import (OUTPUT, _dump, _load, _none, _seed_from, apply_request, request_guards_stream,
+                                           snapshot_seeds)
 
 STATE = T.StructType([T.StructField("state", T.StringType()), T.StructField("held", T.StringType())])
+ARRIVALS = T.StructType(SCHEMAS["commands"].fields + [T.StructField("late", T.BooleanType())])
+HELD_FIELDS = ["seq", "action", "claim_id", "student_key", "admin_id", "verification_details", "admin_notes", "pre_reason", "out_id"]
+
 
+def arrival_writer(folder: str, delay: str):
+    """foreachBatch function that stores each batch with its late commands marked.
 
-def _apply(st: ItemState, item_id: int, r: dict, out: dict) -> None:
-    seq, action = int(r["seq"]), r["action"]
-    claim_id = _opt_int(r["claim_id"])
-    if action == "submit" and claim_id is None:
-        claim_id = -seq
-    before = ItemState(exists=st.exists, status=st.status)
-    removed = []
-    if r.get("late"):
-        now = st.status if st.exists else None
-        o = Outcome(False, "late", now, now, None, None)
-    elif _none(r["pre_reason"]) is not None:
-        now = st.status if st.exists else None
-        c = st.claims.get(claim_id) if claim_id is not None and action != "delete_item" else None
-        cs = c["status"] if c is not None else None
-        o = Outcome(False, r["pre_reason"], now, now, cs, cs)
-    else:
-        if action == "delete_item":
-            removed = [c["status"] for c in st.claims.values()]
-        o = apply_command(st, item_id, {
-            "action": action, "claim_id": claim_id, "ts": r["ts"],
-            "student_key": _opt_int(r["student_key"]), "admin_id": _opt_int(r["admin_id"]),
-            "verification_details": _none(r["verification_details"]),
-            "admin_notes": _none(r["admin_notes"])})
-    for name, value in (("seq", seq), ("action", action), ("accepted", o.accepted),
-                        ("reason", o.reason), ("id", int(r["out_id"])), ("lost_id_id", item_id),
-                        ("item_status_before", o.item_before), ("item_status_after", o.item_after),
-                        ("claim_status_before", o.claim_before), ("claim_status_after", o.claim_after),
-                        ("deltas", _deltas(before, o, action, removed))):
-        out[name].append(value)
-
-
-COMMAND_FIELDS = ["seq", "ts", "action", "claim_id", "student_key", "admin_id",
-                  "verification_details", "admin_notes", "pre_reason", "out_id"]
+    Beside each batch it stores the newest time seen so far, from which the next
+    batch goes on.  A repeated batch replaces its own files.
+    """
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        seen = with_newest_seen(batch)
+        before = F.lit(None).cast("timestamp")
+        if path_exists(spark, f"{folder}/newest/{number - 1}"):
+            before = F.lit(spark.read.parquet(f"{folder}/newest/{number - 1}").first()[0])
+        late = F.greatest("max_seen_ts", before) - F.expr(f"INTERVAL {delay}") >= F.col("ts")
+        (seen.withColumn("late", F.coalesce(late, F.lit(False))).select(*ARRIVALS.fieldNames())
+         .write.mode("overwrite").parquet(f"{folder}/arrivals/{number}"))
+        (seen.agg(F.greatest(F.max("ts"), before).alias("newest"))
+         .write.mode("overwrite").parquet(f"{folder}/newest/{number}"))
+    return write
+
+
+def _in_time_order(held: list[dict]) -> list[dict]:
+    return sorted(held, key=lambda h: (h["t_us"], h["seq"]))
 
 
 def event_time_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Hold an item's commands until the watermark passes them, then apply by (ts, seq)."""
-    item_id = int(key[0])
-    watermark_us = state.getCurrentWatermarkMs() * 1000
+    """Hold an item's commands until the watermark passes them, then apply them by (ts, seq)."""
+    watermark_ms = state.getCurrentWatermarkMs()
+    st, held = None, {}
     if state.exists:
-        text, held_text = state.get
-        st, last = _load(text)
-        held = json.loads(held_text)
-        last_key = tuple(held.pop(0)) if held and isinstance(held[0], list) and len(held[0]) == 2 \
-            and held[0][0] == "applied" else None
-    else:
-        st, last, held, last_key = None, -(2 ** 63), [], None
-    out = {f.name: [] for f in OUTPUT.fields}
+        stored, waiting = state.get
+        st, held = _load(stored)[0], {h["seq"]: h for h in json.loads(waiting)}
     if not state.hasTimedOut:
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        recs = pdf.to_dict("records")
-        if st is None:
-            st = _seed_from(recs[0])
-        seen = {h["seq"] for h in held}
-        for r in recs:
-            seq = int(r["seq"])
-            if seq in seen or seq <= last and last_key is None:
-                continue
-            seen.add(seq)
-            t_us = int(pd.Timestamp(r["ts"]).value // 1000)
-            entry = {f: (_none(r[f]) if f not in ("ts",) else pd.Timestamp(r["ts"]).isoformat())
-                     for f in COMMAND_FIELDS}
-            entry["seq"], entry["t_us"] = seq, t_us
-            behind = t_us < watermark_us or (last_key is not None and (t_us, seq) <= tuple(last_key[1]))
-            if behind:
-                entry["late"] = True
-                _apply(st, item_id, entry, out)
-            else:
-                held.append(entry)
-    ready = sorted((h for h in held if h["t_us"] <= watermark_us), key=lambda h: (h["t_us"], h["seq"]))
-    held = [h for h in held if h["t_us"] > watermark_us]
-    for h in ready:
-        _apply(st, item_id, h, out)
-        last_key = ("applied", [h["t_us"], h["seq"]])
-        last = max(last, h["seq"])
-    stored = ([list(last_key)] if last_key is not None else []) + held
-    state.update((_dump(st, last), json.dumps(stored)))
+        for r in (r for pdf in batches for r in pdf.to_dict("records")):
+            st = st or _seed_from(r)
+            ts = pd.Timestamp(r["ts"])
+            entry = {f: _none(r[f]) for f in HELD_FIELDS}
+            held.setdefault(int(r["seq"]), entry | {"ts": ts.isoformat(), "t_us": ts.value // 1000})
+    out = {f.name: [] for f in OUTPUT.fields}
+    for h in _in_time_order([h for h in held.values() if h["t_us"] <= watermark_ms * 1000]):
+        apply_request(st, int(key[0]), h, out)
+        del held[h["seq"]]
+    state.update((_dump(st, 0), json.dumps(list(held.values()))))
     if held:
-        state.setTimeoutTimestamp(max(min(h["t_us"] for h in held) // 1000 + 1,
-                                      state.getCurrentWatermarkMs() + 1))
+        first_ms = min(h["t_us"] for h in held.values()) // 1000
+        state.setTimeoutTimestamp(max(first_ms, watermark_ms) + 1)
     if out["seq"]:
         yield pd.DataFrame(out)
 
 
+def apply_held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Outcomes of the commands that items (lost_id_id, state, held) still hold."""
+    for pdf in batches:
+        out = {f.name: [] for f in OUTPUT.fields}
+        for item_id, stored, held in zip(pdf["lost_id_id"], pdf["state"], pdf["held"]):
+            st = _load(stored)[0]
+            for h in _in_time_order(json.loads(held)):
+                apply_request(st, int(item_id), h, out)
+        yield pd.DataFrame(out)
+
+
 def lifecycle_event_time_stream(commands: DataFrame, lost_ids: DataFrame, claims: DataFrame,
                                 students: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming outcomes applied in (ts, seq) order once the watermark passes them."""
+    """Streaming outcomes of commands that are not late, in (ts, seq) order once the watermark passes them."""
     guarded = request_guards_stream(commands.withWatermark("ts", delay), students)
     seeded = guarded.join(snapshot_seeds(lost_ids, claims), "lost_id_id", "left")
     return (seeded.groupBy("lost_id_id")
@@ -125,11 +106,29 @@ def lifecycle_event_time_stream(commands: DataFrame, lost_ids: DataFrame, claims
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-def run_event_time_stream(spark: SparkSession, commands: DataFrame, lost_ids: DataFrame,
-                          claims: DataFrame, students: DataFrame, sink: str, checkpoint: str,
-                          delay: str = "1 hour") -> DataFrame:
+def run_event_time_stream(spark: SparkSession, commands: DataFrame, lost_ids: DataFrame, claims: DataFrame,
+                          students: DataFrame, folder: str, delay: str = "1 hour") -> DataFrame:
+    """Run both streams over what is available; return one outcome per command seen so far.
+
+    Progress, state and outcomes live in ``folder``, where a later run resumes.
+    """
     ship_package(spark)
-    stream = lifecycle_event_time_stream(commands, lost_ids, claims, students, delay)
-    run_available(stream.writeStream.outputMode("append").format("parquet").option("path", sink),
-                  checkpoint)
-    return spark.read.schema(OUTPUT).parquet(sink)
+    run_available(commands.writeStream.foreachBatch(arrival_writer(folder, delay)), f"{folder}/arrival-checkpoint")
+    if not path_exists(spark, f"{folder}/arrivals"):
+        return spark.createDataFrame([], OUTPUT)
+    on_time = spark.readStream.schema(ARRIVALS).parquet(f"{folder}/arrivals/*").filter("NOT late").drop("late")
+    stream = lifecycle_event_time_stream(on_time, lost_ids, claims, students, delay)
+    run_available(stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/outcomes"),
+                  f"{folder}/checkpoint")
+
+    applied = spark.read.schema(OUTPUT).parquet(f"{folder}/outcomes")
+    state = stream_state(spark, f"{folder}/checkpoint", "applyInPandasWithState")
+    waiting = (state.select("key.lost_id_id", "value.groupState.state", "value.groupState.held")
+               .filter("held <> '[]'").mapInPandas(apply_held, OUTPUT))
+    # A repeat can be late where the first delivery was not.
+    arrivals = spark.read.schema(ARRIVALS).parquet(f"{folder}/arrivals/*")
+    late = (arrivals.groupBy("seq").agg(F.min("late").alias("late"), F.first("action").alias("action"),
+                                        F.first(F.coalesce("claim_id", "lost_id_id")).alias("id"),
+                                        F.first("lost_id_id").alias("lost_id_id"))
+            .filter("late").select("seq", "action", F.lit(False).alias("accepted"), F.lit("late").alias("reason"), "id", "lost_id_id"))
+    return applied.unionByName(waiting).unionByName(late, allowMissingColumns=True)

@@ -1,11 +1,9 @@
 """Per-client request counts in fixed 15-minute windows, over the request log as a stream.
 
-Re-delivered rows (same seq) are dropped within the lateness allowance, the
-windows are counted with a watermark, and every micro-batch's changed
-windows are written to a versioned sink.  The newest version of each window
-is its count; a window is final once the watermark has passed its end.
-The state and progress are checkpointed, so a stopped run resumes without
-double counting.
+Re-delivered rows (same seq) are dropped within the lateness allowance.  A
+window is appended to the sink once, when the watermark has passed its end.
+Windows that are still open stay in the checkpointed state, so a stopped run
+resumes without double counting; reading the result adds their counts so far.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimdesk.streaming.common import latest_versions, run_available, versioned_writer
+from claimdesk.streaming.common import run_available, stream_state
 
 RATE_SCHEMA = T.StructType([
     T.StructField("client", T.StringType()), T.StructField("window_start", T.TimestampType()),
@@ -23,24 +21,29 @@ RATE_SCHEMA = T.StructType([
 ])
 
 
+def _with_excess(counts: DataFrame, max_requests: int) -> DataFrame:
+    return counts.select("client", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "requests",
+                         F.greatest(F.col("requests") - F.lit(int(max_requests)), F.lit(0)).cast("bigint").alias("excess"))
+
+
 def rate_windows_stream(requests: DataFrame, window: str = "15 minutes", max_requests: int = 100,
                         delay: str = "1 hour") -> DataFrame:
     """Streaming per-client window counts with the excess over ``max_requests``."""
     counted = (requests.withWatermark("ts", delay)
                .dropDuplicatesWithinWatermark(["seq"])
-               .groupBy("client", F.window("ts", window).alias("w"))
+               .groupBy("client", F.window("ts", window))
                .agg(F.count("*").alias("requests")))
-    return counted.select("client", F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), "requests",
-                          F.greatest(F.col("requests") - F.lit(int(max_requests)), F.lit(0))
-                          .cast("bigint").alias("excess"))
+    return _with_excess(counted, max_requests)
 
 
 def run_rate_windows(spark: SparkSession, requests: DataFrame, sink: str, checkpoint: str,
                      window: str = "15 minutes", max_requests: int = 100,
                      delay: str = "1 hour") -> DataFrame:
-    """Run the stream over what is available and return the current window counts."""
+    """Run the stream over what is available; return its closed windows and the open ones so far."""
     stream = rate_windows_stream(requests, window, max_requests, delay)
-    run_available(stream.writeStream.outputMode("update").foreachBatch(versioned_writer(sink)),
-                  checkpoint)
-    return latest_versions(spark, sink, ["client", "window_start"], RATE_SCHEMA)
+    run_available(stream.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
+    state = stream_state(spark, checkpoint, "stateStoreSave")
+    if state is None:
+        return spark.createDataFrame([], RATE_SCHEMA)
+    still_open = state.select("key.client", "key.window", F.col("value.count").alias("requests"))
+    return spark.read.schema(RATE_SCHEMA).parquet(sink).unionByName(_with_excess(still_open, max_requests))

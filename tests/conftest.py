@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from claimdesk.session import build_session
+from claimdesk.sources.tables import SCHEMAS
 
 
 def data_root() -> str:
@@ -49,6 +50,12 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def table(spark, name: str, rows: list[dict]):
+    """A table with its declared schema from rows that name only some columns."""
+    schema = SCHEMAS[name]
+    return spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
+
+
 def normalize(rows) -> list[tuple]:
     """Rows as sorted tuples of comparable values (times to the microsecond, UTC)."""
     import datetime as dt

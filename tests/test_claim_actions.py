@@ -8,8 +8,9 @@ import pytest
 
 from claimdesk.operators import changes, claim_actions, feed
 from claimdesk.sources.ingest import parse_json_lines
-from claimdesk.sources.tables import SCHEMAS
 from claimdesk.functions.text import contains_term
+from claimdesk.sources.tables import SCHEMAS
+from tests.conftest import table
 
 DETAILS = "my name is on the card"
 
@@ -18,11 +19,6 @@ def at(hour: int) -> datetime:
     return datetime(2024, 12, 1, hour, tzinfo=timezone.utc)
 
 
-def table(spark, name: str, rows: list[dict]):
-    schema = SCHEMAS[name]
-    return spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
-
-
 @pytest.fixture(scope="module")
 def desk(spark):
     items = table(spark, "lost_ids", [{"id": k, "status": s, "updated_at": at(0)} for k, s in

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 
-from claimdesk.operators.analytics import request_rate_windows
+from pyspark.sql import functions as F
+
+from claimdesk.functions.ordering import with_position
+from claimdesk.operators import lifecycle
+from claimdesk.operators.analytics import request_rate_windows, with_newest_seen
 from claimdesk.session import new_run_dir
-from claimdesk.sources.tables import read_table
+from claimdesk.sources.tables import Snapshot, read_table
+from claimdesk.streaming import lifecycle as stream
 from claimdesk.streaming import rates
 from claimdesk.streaming.common import read_stream
+from claimdesk.streaming.event_time import run_event_time_stream
 from tests.conftest import normalize
 
 
@@ -25,3 +31,44 @@ def test_rate_stream_resumes_without_double_counting(spark, small_dir):
     got = rates.run_rate_windows(spark, stream(), f"{run}/sink", f"{run}/ckpt")
     want = request_rate_windows(log)
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_commands_apply_in_request_time_order_however_the_log_is_cut(spark, small_dir):
+    snapshot = Snapshot.read(spark, small_dir)
+    log = read_table(spark, small_dir, "commands")
+    late = with_newest_seen(log).filter("max_seen_ts - INTERVAL 1 HOUR >= ts").select("seq")
+    # The same commands renumbered by time, replayed as one batch.
+    on_time = log.dropDuplicates(["seq"]).join(late, "seq", "left_anti")
+    order = with_position(on_time.select("seq", "ts"), [F.col("ts").asc(), F.col("seq").asc()]).select("seq", "position")
+    replayed = lifecycle.replay(spark, snapshot.lost_ids, snapshot.claims, snapshot.students,
+                                on_time.join(order, "seq").withColumn("seq", F.col("position")).select(*log.columns),
+                                new_run_dir(spark, "test-time-order"))["outcomes"]
+    want = (replayed.withColumnRenamed("seq", "position").join(order, "position").select("seq", "accepted", "reason")
+            .unionByName(late.select("seq", F.lit(False).alias("accepted"), F.lit("late").alias("reason"))))
+    want = normalize(want.collect())
+    cuts = log.approxQuantile("seq", [0.3, 0.6], 0.0)
+    src, run = tempfile.mkdtemp(prefix="commands-src-"), new_run_dir(spark, "test-event-time")
+    for k, part in enumerate([log.filter(log.seq <= cuts[0]), log.filter((log.seq > cuts[0]) & (log.seq <= cuts[1])),
+                              log.filter(log.seq > cuts[1])]):
+        part.write.parquet(f"{src}/part-{k}")
+        got = run_event_time_stream(spark, read_stream(spark, f"{src}/*", "commands"), snapshot.lost_ids,
+                                    snapshot.claims, snapshot.students, run)
+    assert late.count() > 0
+    assert normalize(got.select("seq", "accepted", "reason").collect()) == want
+
+
+def test_lifecycle_stream_resumes_and_equals_the_replay(spark, small_dir):
+    snapshot = Snapshot.read(spark, small_dir)
+    log = read_table(spark, small_dir, "commands")
+    cut = log.approxQuantile("seq", [0.5], 0.0)[0]
+    src, run = tempfile.mkdtemp(prefix="commands-src-"), new_run_dir(spark, "test-lifecycle")
+    # The second delivery repeats the end of the first.
+    for k, part in enumerate([log.filter(log.seq <= cut), log.filter(log.seq > cut - 40)]):
+        part.write.parquet(f"{src}/part-{k}")
+        got = stream.run_lifecycle_stream(spark, read_stream(spark, f"{src}/*", "commands"), snapshot.lost_ids,
+                                          snapshot.claims, snapshot.students, f"{run}/sink", f"{run}/checkpoint")
+    want = lifecycle.replay(spark, snapshot.lost_ids, snapshot.claims, snapshot.students, log, new_run_dir(spark, "test-replay"))
+    columns = lifecycle.OUTCOME_COLUMNS
+    assert normalize(got.select(*columns).collect()) == normalize(want["outcomes"].select(*columns).collect())
+    counts = stream.live_counts(stream.opening_counts(snapshot.lost_ids, snapshot.claims), got)
+    assert normalize(counts.collect()) == normalize(stream.opening_counts(want["lost_ids"], want["claims"]).collect())

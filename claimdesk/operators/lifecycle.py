@@ -34,16 +34,17 @@ from claimdesk.operators.validation import claim_request_ok, notes_ok
 from claimdesk.session import ship_package
 from claimdesk.sources.tables import SCHEMAS
 
+# Keys that can be null travel as text: pandas would turn them into doubles, which cut off large keys.
 FOLD_INPUT = T.StructType([
     T.StructField("lost_id_id", T.LongType()), T.StructField("kind", T.IntegerType()),
     T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("action", T.StringType()), T.StructField("claim_id", T.LongType()),
-    T.StructField("student_key", T.LongType()), T.StructField("admin_id", T.LongType()),
+    T.StructField("action", T.StringType()), T.StructField("claim_id", T.StringType()),
+    T.StructField("student_key", T.StringType()), T.StructField("admin_id", T.StringType()),
     T.StructField("verification_details", T.StringType()),
     T.StructField("admin_notes", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("processed_at", T.TimestampType()),
     T.StructField("collection_date", T.TimestampType()),
-    T.StructField("out_id", T.LongType()),
+    T.StructField("out_id", T.StringType()),
 ])
 
 # Kinds of fold input rows, in the order they are sorted within an item.
@@ -205,9 +206,9 @@ def _fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> Data
     touched = live.select(F.col("lost_id_id").alias("id")).distinct()
     items = lost_ids.join(touched, "id", "left_semi").select(
         F.col("id").alias("lost_id_id"), F.lit(ITEM_SEED).alias("kind"),
-        F.lit(None).cast("bigint").alias("seq"), F.col("updated_at").alias("ts"), "status")
+        F.lit(0).alias("seq"), F.col("updated_at").alias("ts"), "status")
     seeds = claims.join(touched.withColumnRenamed("id", "lost_id_id"), "lost_id_id", "left_semi") \
-        .select("lost_id_id", F.lit(CLAIM_SEED).alias("kind"), F.lit(None).cast("bigint").alias("seq"),
+        .select("lost_id_id", F.lit(CLAIM_SEED).alias("kind"), F.lit(0).alias("seq"),
                 F.col("claim_date").alias("ts"), F.col("id").alias("claim_id"),
                 F.col("claimant_student_id").alias("student_key"),
                 F.col("processed_by").alias("admin_id"), "verification_details", "admin_notes",
@@ -225,11 +226,13 @@ def _fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> Data
     return shape(items).unionByName(shape(seeds)).unionByName(shape(cmds)).select(*cols)
 
 
-def replay_fold(lost_ids: DataFrame, claims: DataFrame, students: DataFrame,
+def replay_fold(lost_ids: DataFrame, claims: DataFrame, guarded: DataFrame,
                 commands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(fold output, request-level refusals) for a command log; nothing is executed yet."""
-    guarded = request_guards(commands, students).withColumn(
-        "out_id", F.coalesce(F.col("claim_id"), F.col("lost_id_id")))
+    """(fold output, request-level refusals) for a command log; nothing is executed yet.
+
+    ``guarded`` is the log after ``request_guards``.
+    """
+    guarded = guarded.withColumn("out_id", F.coalesce(F.col("claim_id"), F.col("lost_id_id")))
     refused = guarded.filter(F.col("pre_reason").isNotNull())
     live = _assign_missing_claim_keys(guarded.filter(F.col("pre_reason").isNull()), claims, commands)
     fold_in = (_fold_input(lost_ids, claims, live)
@@ -242,12 +245,14 @@ def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,
                  students: DataFrame, commands: DataFrame, out_dir: str) -> dict[str, str]:
     """Replay the commands and write next lost_ids, next claims and outcomes under out_dir.
 
-    The fold runs once; its output is written and read back, cutting the
-    lineage before the anti joins that rebuild the full tables.  A manifest
+    The guarded log and the fold are each computed once, written and read
+    back, cutting the lineage before the joins that follow.  A manifest
     written last lists the tables and their row counts.
     """
     ship_package(spark)
-    folded, refused = replay_fold(lost_ids, claims, students, commands)
+    guarded_path = f"{out_dir}/_guarded"
+    request_guards(commands, students).write.mode("errorifexists").parquet(guarded_path)
+    folded, refused = replay_fold(lost_ids, claims, spark.read.parquet(guarded_path), commands)
     fold_path = f"{out_dir}/_fold"
     folded.write.mode("errorifexists").parquet(fold_path)
     fold = spark.read.parquet(fold_path)
@@ -304,6 +309,12 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
                     (F.col("n_commands") / F.col("_total")).cast("double").alias("share")))
 
 
+def changed_claims(claims: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The claims of items that an accepted command changed; a replay leaves all others as they were."""
+    touched = outcomes.filter("accepted").select("lost_id_id").distinct()
+    return claims.join(touched, "lost_id_id", "left_semi").select(*claims.columns)
+
+
 def change_set(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
     """Row-level changes that turn ``before`` into ``after``: insert, update or delete.
 

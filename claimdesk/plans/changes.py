@@ -131,7 +131,8 @@ def lifecycle_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claims_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change set from the snapshot claims to the replayed claims, merged back as a check."""
     s, folder, out = _replay(spark, tables_dir, "replay")
-    changes = _write(spark, folder, {"claims_changes": LC.change_set(s.claims, out["claims"])})
+    before, after = (LC.changed_claims(claims, out["outcomes"]) for claims in (s.claims, out["claims"]))
+    changes = _write(spark, folder, {"claims_changes": LC.change_set(before, after)})
     merged = LC.merge_change_set(s.claims, changes["claims_changes"])
     _write(spark, folder, {"claims_merged": merged})
     return changes["claims_changes"]

@@ -9,7 +9,6 @@ segmentation in every run, and any segmentation decodes to the same text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 from claimdesk.llm.words import growing_windows, mix, slices, small_batches, string_bytes, windows
 
 SPACE = "▁"  # stands for a space in the vocabulary
-#: Pieces have spaces only in front, so a text can be cut before each run of spaces.
-UNIT = re.compile(r" *[^ ]+| +$")
 _TABLE = 1 << 20
 
 
@@ -110,7 +107,7 @@ class PieceLattice:
         total = np.full(base[-1] + len(strings), -np.inf)
         total[base[:-1] + np.arange(len(strings))] = 0
         depth = target - (base[unit[begin]] + unit[begin])
-        by_depth = np.argsort(depth, kind="stable")
+        by_depth = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")  # narrow keys sort faster
         cuts = np.flatnonzero(np.diff(depth[by_depth])) + 1
         for edges in np.split(by_depth, cuts):
             value = total[source[edges]] + weight[edges]
@@ -165,16 +162,30 @@ def lattice(model_file: str) -> PieceLattice:
     return PieceLattice(model_file)
 
 
-def encode_texts(model: PieceLattice, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _units(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Where each text's units begin, and all units: texts, with one space in front, cut before each run of spaces.
+
+    Pieces have spaces only in front, so none reaches across such a cut. An
+    empty text has no units.
+    """
+    spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+    data, at = string_bytes(spaced)
+    begins = data == ord(" ")
+    begins[1:] &= data[:-1] != ord(" ")
+    begins[at[:-1][np.diff(at) > 0]] = True
+    starts = np.flatnonzero(begins)
+    offsets = np.append(starts, len(data)).astype(np.int32)
+    return np.searchsorted(starts, at), pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def encode_texts(model: PieceLattice, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each text's ids begin, and all ids; a text is read with one space in front, an empty one has no ids."""
-    units = [UNIT.findall(" " + text) if text else [] for text in texts]
-    number = np.fromiter(map(len, units), np.int64, len(units))
-    coded = pa.array([u for row in units for u in row], pa.string()).dictionary_encode()
-    first = np.concatenate(([0], np.cumsum(number)))
-    place = np.arange(first[-1]) - np.repeat(first[:-1], number)
-    seeds = mix(np.repeat(mix(keys.astype(np.int64).view(np.uint64)), number) + place.astype(np.uint64))
+    first, units = _units(texts)
     if not first[-1]:
         return first, np.zeros(0, np.int32)
+    coded, number = units.dictionary_encode(), np.diff(first)
+    place = np.arange(first[-1]) - np.repeat(first[:-1], number)
+    seeds = mix(np.repeat(mix(keys.astype(np.int64).view(np.uint64)), number) + place.astype(np.uint64))
     starts, ids = model.sample(coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64), seeds)
     return starts[first], ids
 
@@ -194,7 +205,7 @@ def sample_pieces(documents: DataFrame, model_file: str) -> DataFrame:
         for batch in slices(batches):
             texts = pc.fill_null(batch.column("text"), "")
             keys = batch.column("doc_id").cast(pa.int64())
-            starts, ids = encode_texts(model, texts.to_pylist(), keys.to_numpy())
+            starts, ids = encode_texts(model, texts, keys.to_numpy())
             data, at = model.decode(ids)
             want, bounds = string_bytes(texts)
             same = [bytes(data[at[a] + 1:at[b]]) == bytes(want[c:d]) for a, b, c, d in

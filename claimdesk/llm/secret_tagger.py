@@ -2,7 +2,9 @@
 
 The field tags each word as outside, beginning or inside a secret from its
 shape, its neighbours and features of the whole file, and the best sequence of
-tags is found by the Viterbi algorithm. It learns from the secrets that the
+tags is found by the Viterbi algorithm. Words also end at quotes, brackets and
+the marks between names and values, so each value of minified JSON, a query
+string or a connection string is a word of its own. It learns from the secrets that the
 patterns find and from secrets that are made up and set between the words of
 real texts under names that the patterns do not know.
 """
@@ -32,6 +34,14 @@ HINT = r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}|(?i:password|passwd|secret|token|api_?key
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "model")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+QUOTES, BRACKETS = "\"'`", "(){}[]<>,;&|?\\"
+#: Marks that end a word as white space does.
+MARKS = QUOTES + BRACKETS + "=:"
+BLANKS = str.maketrans(MARKS, " " * len(MARKS))
+#: Where a value ends, by the quote before it; a value without one also ends at brackets and commas.
+ENDS = {quote: re.compile(rf"[\x20\x09-\x0D]|\\?{quote}|\Z") for quote in QUOTES}
+ENDS[""] = re.compile(r"""[\x20\x09-\x0D"'`(){}\[\]<>,;&|\\]|\Z""")
+BREAK = re.compile(r"""[\x20\x09-\x0D"'`]""")
 #: What the field may report: long enough, with a digit.
 VALUE = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{8,}")
 
@@ -40,10 +50,15 @@ TRAINING_ROWS = 20_000
 #: Word windows that the driver trains on, at most.
 TRAINING_WINDOWS = 6_000
 WINDOW = 25
-SLOTS = 1 << 15
-N_FEATURES = 8
+SLOTS = 1 << 18
+N_FEATURES = 9
 #: Names for made-up secrets, none of them known to the patterns.
 NAMES = ("pwd", "auth", "credential", "private_key", "access_key", "client_id", "session", "signature", "bearer")
+#: Names of settings that are no secrets.
+PLAIN_NAMES = ("title", "server", "colour", "lang", "status", "author", "page", "name", "place", "type")
+#: How settings are written: before the first name, between name and value, after a value, between settings.
+FORMS = ((" ", ' = "', '"', " "), (" ", ": ", "", " "), (" ", " = ", "", " "), (' {"', '":"', '"', ',"'),
+         (' {"', '": "', '"', ', "'), (" ", "=", "", "&"), (" ", "=", "", ";"))
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -59,6 +74,8 @@ def _in(characters: str) -> np.ndarray:
 
 _DIGIT, _UPPER = _in("0123456789"), _in("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _LOWER, _JOIN = _in("abcdefghijklmnopqrstuvwxyz"), _in("+/_.=-")
+_ASSIGN, _QUOTE, _BETWEEN = _in("=:"), _in(QUOTES), _in(MARKS + " \t\n\v\f\r")
+_BLANKED = np.where(_in(MARKS), ord(" "), np.arange(256)).astype(np.uint8)
 
 
 def _shapes(found) -> np.ndarray:
@@ -78,14 +95,35 @@ def _shapes(found) -> np.ndarray:
     return mix(code.astype(np.uint64))
 
 
+def _gaps(data: np.ndarray, at: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """What stands before each word of the texts: 1 for a mark that gives a value, plus 2 for a quote."""
+    inside = ~_BETWEEN[data]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    edges = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(data))]
+    begins[edges], ends[edges - 1] = inside[edges], inside[edges - 1]
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    since = at[rows]
+    since[1:] = np.maximum(since[1:], ends[:-1])
+    out = np.zeros(len(begins), np.uint64)
+    for value, flags in ((1, _ASSIGN), (2, _QUOTE)):
+        seen = np.concatenate(([0], np.cumsum(flags[data])))
+        out += np.uint64(value) * (seen[begins] > seen[since]).astype(np.uint64)
+    return out
+
+
 def word_features(texts: pa.Array, files: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each text's words begin, and N_FEATURES weight slots for each word.
 
     ``files`` has a hash of what is known of each text's file.
     """
-    found = words(texts, lower=False)
+    data, at = string_bytes(texts)
+    found = words(pa.StringArray.from_buffers(
+        len(texts), pa.py_buffer(at.astype(np.int32)), pa.py_buffer(_BLANKED[data])), lower=False)
     shape, name = _shapes(found), hashes(*string_bytes(pc.ascii_lower(found.strings)))
     row = found.rows
+    gap = mix(_gaps(data, at, row) + np.uint64(1))
 
     def beside(values: np.ndarray, step: int) -> np.ndarray:
         out = np.zeros_like(values)
@@ -94,10 +132,10 @@ def word_features(texts: pa.Array, files: np.ndarray) -> tuple[np.ndarray, np.nd
             out[target] = np.where(row[target] == row[source], values[source], np.uint64(0))
         return out
 
-    before, after = beside(name, -1), beside(name, 1)
+    before, after = beside(name, -1) ^ gap, beside(name, 1)
     parts = [name, shape, before, after, beside(shape, -1), beside(shape, 1),
-             shape ^ (before * np.uint64(3)), shape ^ (files[row] * np.uint64(5))]
-    slots = np.empty((len(name), N_FEATURES), np.uint16)
+             shape ^ (before * np.uint64(3)), shape ^ (files[row] * np.uint64(5)), shape ^ gap]
+    slots = np.empty((len(name), N_FEATURES), np.uint32)
     for k, part in enumerate(parts):
         slots[:, k] = mix(part + np.uint64(k + 1)) & np.uint64(SLOTS - 1)
     return found.first, slots
@@ -160,7 +198,7 @@ def best_tags(score: np.ndarray, pairs: np.ndarray) -> list[int]:
     return tags[::-1]
 
 
-def fit_tagger(features: np.ndarray, tags: np.ndarray, steps: int = 60, rate: float = 0.3) -> Tagger:
+def fit_tagger(features: np.ndarray, tags: np.ndarray, steps: int = 60, rate: float = 1.0) -> Tagger:
     """Raise the likelihood of the tags of equally long word windows; tag -1 marks padding."""
     tagger = Tagger(np.zeros((SLOTS, 3), np.float32), np.zeros((3, 3), np.float32))
     if not len(features):
@@ -170,10 +208,13 @@ def fit_tagger(features: np.ndarray, tags: np.ndarray, steps: int = 60, rate: fl
     real = tags >= 0
     truth = np.where(real, tags, 0)
     wanted = np.eye(3)[truth]
-    squares, pair_squares = np.full((SLOTS, 3), 1e-2), np.full((3, 3), 1e-2)
+    squares, pair_squares = np.full((SLOTS, 3), 10.0), np.full((3, 3), 10.0)
     flat = features.reshape(-1, N_FEATURES)
     wanted_pairs = np.zeros((3, 3))
     np.add.at(wanted_pairs, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
+    # From the common chances of tags, the features only have to learn what differs.
+    usual = (np.log((wanted[real].sum(0) + 1) / (real.sum() + 3)) / N_FEATURES).astype(np.float32)
+    tagger.slots += usual
     for _ in range(steps):
         score = tagger.slots[features].sum(2).astype(float)
         score[~real] = (0, -50, -50)
@@ -197,7 +238,7 @@ def fit_tagger(features: np.ndarray, tags: np.ndarray, steps: int = 60, rate: fl
         for k in range(N_FEATURES):
             for tag in range(3):
                 gradient[:, tag] += np.bincount(flat[:, k], error[:, tag], SLOTS)
-        gradient -= 0.05 * tagger.slots
+        gradient -= 0.05 * (tagger.slots - usual)
         pair_gradient = wanted_pairs - both.sum((0, 1)) - 0.05 * tagger.pairs
         squares += gradient ** 2
         pair_squares += pair_gradient ** 2
@@ -206,17 +247,33 @@ def fit_tagger(features: np.ndarray, tags: np.ndarray, steps: int = 60, rate: fl
     return tagger
 
 
-def _with_made_up_secret(text: str, seed: int) -> tuple[str, tuple[int, int]]:
-    """The text with an invented secret between two of its words, and where its value stands."""
-    random = np.random.default_rng(seed)
+def _made_up_value(random: np.random.Generator) -> str:
     letters = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
                "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")[random.integers(3)]
-    value = "".join(random.choice(list(letters), random.integers(16, 48)))
+    return "".join(random.choice(list(letters), random.integers(8, 48)))
+
+
+def _with_made_up_secrets(text: str, seed: int) -> tuple[str, list[tuple[int, int]]]:
+    """The text with some settings between two of its words, and where the values of the secret ones stand.
+
+    The first or second of the settings is an invented secret; others are
+    secrets too or have words of the text as values.
+    """
+    random = np.random.default_rng(seed)
     spaces = [m.start() for m in re.finditer(" ", text[:5000])] or [len(text)]
-    at = spaces[random.integers(len(spaces))]
-    before = f" {NAMES[random.integers(len(NAMES))]}" + (' = "', ": ", " = ", '": "')[random.integers(4)]
-    start = at + len(before)
-    return text[:at] + before + value + '" '[random.integers(2)] + text[at:], (start, start + len(value))
+    at = len(text) if random.random() < 0.2 else spaces[random.integers(len(spaces))]
+    opening, gives, closes, between = FORMS[random.integers(len(FORMS))]
+    plain = re.findall(r"\w+", text[:5000]) or ["blue"]
+    sure, made, spans = random.integers(2), opening, []
+    for k in range(random.integers(sure + 1, 5)):
+        secret = k == sure or random.random() < 0.5
+        names = NAMES if secret else PLAIN_NAMES
+        value = _made_up_value(random) if secret else plain[random.integers(len(plain))]
+        made += between * (k > 0) + names[random.integers(len(names))] + gives
+        if secret:
+            spans.append((at + len(made), at + len(made) + len(value)))
+        made += value + closes
+    return text[:at] + made + text[at:], spans
 
 
 def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,8 +283,8 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for k, text in enumerate(texts):
             extra = []
             if ids[k] % 8 == 0:
-                text, made = _with_made_up_secret(text, ids[k] & 0xFFFFFFFF)
-                extra, texts[k] = [made], text
+                text, extra = _with_made_up_secrets(text, ids[k] & 0xFFFFFFFF)
+                texts[k] = text
             values.append(extra + [(value, end) for _, _, end, value in pattern_spans(text)])
         strings = pa.array(texts, pa.string())
         first, features = word_features(strings, file_codes(strings, batch.column("lang")))
@@ -237,15 +294,15 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             tags = np.zeros(n, np.int8)
             middles = [int(mix(np.array([ids[k]], np.int64).view(np.uint64))[0] % np.uint64(n))] if n else []
             if spans:
-                places = np.array([m.span() for m in WORD.finditer(text)])
+                places = np.array([m.span() for m in WORD.finditer(text.translate(BLANKS))]).reshape(-1, 2)
                 for start, end in spans:
                     hit = np.flatnonzero((places[:, 0] < end) & (places[:, 1] > start))
                     tags[hit] = 2
                     tags[hit[:1]] = 1
-                    middles.append(int(hit[0]))
+                    middles += hit[:1].tolist()
             for middle in dict.fromkeys(middles):
                 begin = max(0, min(middle - WINDOW // 2, n - WINDOW))
-                chosen = np.zeros((WINDOW, N_FEATURES), np.uint16)
+                chosen = np.zeros((WINDOW, N_FEATURES), np.uint32)
                 held = np.full(WINDOW, -1, np.int8)
                 size = min(n, WINDOW)
                 chosen[:size] = features[first[k] + begin:first[k] + begin + size]
@@ -272,10 +329,38 @@ def train_tagger(documents: DataFrame, most_rows: int = TRAINING_ROWS) -> Tagger
     rows = pd.concat([windows.filter(F.col("secret") == kind).orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at")
                       .limit(TRAINING_WINDOWS // 2).toPandas() for kind in (True, False)])
     shape = (len(rows), WINDOW)
-    features = np.frombuffer(b"".join(rows["features"]), np.uint16).reshape(*shape, N_FEATURES)
+    features = np.frombuffer(b"".join(rows["features"]), np.uint32).reshape(*shape, N_FEATURES)
     return fit_tagger(features, np.frombuffer(b"".join(rows["tags"]), np.int8).reshape(shape))
 
 
+def value_span(text: str, begin: int, end: int) -> tuple[int, int]:
+    """Where the value that holds a word begins and ends: all between its quotes, or up to a mark that ends it."""
+    start = begin
+    while start and text[start - 1] in BRACKETS:
+        start -= 1
+    quote = text[start - 1:start] if start else ""
+    if not quote or quote not in QUOTES or text[max(start - 2, 0):start - 1].isalnum():
+        start, quote = begin, ""
+    return start, ENDS[quote].search(text, end).start()
+
+
+def tagged_values(text: str, tagged: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where each value in the tagged stretches of words stands; stretches are in order."""
+    places = [m.span() for m in WORD.finditer(text.translate(BLANKS))]
+    out: list[tuple[int, int]] = []
+    for first, last in tagged:
+        for k in range(first, last + 1):
+            done = out[-1][1] if out else 0
+            if places[k][1] <= done:
+                continue
+            start, end = value_span(text, *places[k])
+            if k > first and out and not BREAK.search(text, done, places[k][0]):
+                out[-1] = out[-1][0], end
+            else:
+                out.append((max(start, done), end))
+    return out
+
+
 def find_secrets(texts: pa.Array, langs: pa.Array, tagger: Tagger) -> list[list[tuple[int, int, int]]]:
     """(start, kind, end) of all secrets of each text, in code points and in order."""
     hints = pc.match_substring_regex(texts, HINT).to_pylist()
@@ -288,12 +373,10 @@ def find_secrets(texts: pa.Array, langs: pa.Array, tagger: Tagger) -> list[list[
         text = texts[row].as_py()
         spans = [(start, kind, end) for start, kind, end, _ in pattern_spans(text)]
         if row in tagged:
-            places = [m.span() for m in WORD.finditer(text)]
-            for begin, end in tagged[row]:
-                value = max(VALUE.finditer(text, places[begin][0], places[end][1]),
-                            key=lambda m: m.end() - m.start(), default=None)
-                if value and not any(a < value.end() and value.start() < b for a, _, b in spans):
-                    spans.append((value.start(), 3, value.end()))
+            known = spans.copy()
+            for begin, end in tagged_values(text, tagged[row]):
+                spans += [(m.start(), 3, m.end()) for m in VALUE.finditer(text, begin, end)
+                          if not any(a <= m.start() and m.end() <= b for a, _, b in known)]
         out[row] = sorted(spans)
     return out
 

@@ -42,8 +42,6 @@ BLANKS = str.maketrans(MARKS, " " * len(MARKS))
 ENDS = {quote: re.compile(rf"[\x20\x09-\x0D]|\\?{quote}|\Z") for quote in QUOTES}
 ENDS[""] = re.compile(r"""[\x20\x09-\x0D"'`(){}\[\]<>,;&|\\]|\Z""")
 BREAK = re.compile(r"""[\x20\x09-\x0D"'`]""")
-#: What the field may report: long enough, with a digit.
-VALUE = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{8,}")
 
 #: Documents that the field learns from, at most; chosen by a hash of their id.
 TRAINING_ROWS = 20_000
@@ -52,8 +50,8 @@ TRAINING_WINDOWS = 6_000
 WINDOW = 25
 SLOTS = 1 << 18
 N_FEATURES = 9
-#: Names for made-up secrets, none of them known to the patterns.
-NAMES = ("pwd", "auth", "credential", "private_key", "access_key", "client_id", "session", "signature", "bearer")
+#: Names for made-up secrets; the patterns know the first two, but not every value.
+NAMES = ("password", "passwd", "pwd", "auth", "credential", "private_key", "access_key", "client_id", "session", "signature", "bearer")
 #: Names of settings that are no secrets.
 PLAIN_NAMES = ("title", "server", "colour", "lang", "status", "author", "page", "name", "place", "type")
 #: How settings are written: before the first name, between name and value, after a value, between settings.
@@ -249,7 +247,8 @@ def fit_tagger(features: np.ndarray, tags: np.ndarray, steps: int = 60, rate: fl
 
 def _made_up_value(random: np.random.Generator) -> str:
     letters = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
-               "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")[random.integers(3)]
+               "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "abcdefghijklmnopqrstuvwxyz",
+               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789!?$%*#@^~")[random.integers(5)]
     return "".join(random.choice(list(letters), random.integers(8, 48)))
 
 
@@ -292,7 +291,8 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for k, (text, spans) in enumerate(zip(texts, values, strict=True)):
             n = int(first[k + 1] - first[k])
             tags = np.zeros(n, np.int8)
-            middles = [int(mix(np.array([ids[k]], np.int64).view(np.uint64))[0] % np.uint64(n))] if n else []
+            # Last words have no neighbour after them, so each text also shows how it ends.
+            middles = [int(mix(np.array([ids[k]], np.int64).view(np.uint64))[0] % np.uint64(n)), n - 1] if n else []
             if spans:
                 places = np.array([m.span() for m in WORD.finditer(text.translate(BLANKS))]).reshape(-1, 2)
                 for start, end in spans:
@@ -375,8 +375,8 @@ def find_secrets(texts: pa.Array, langs: pa.Array, tagger: Tagger) -> list[list[
         if row in tagged:
             known = spans.copy()
             for begin, end in tagged_values(text, tagged[row]):
-                spans += [(m.start(), 3, m.end()) for m in VALUE.finditer(text, begin, end)
-                          if not any(a <= m.start() and m.end() <= b for a, _, b in known)]
+                if not any(a <= begin and end <= b for a, _, b in known):
+                    spans.append((begin, 3, end))
         out[row] = sorted(spans)
     return out
 

@@ -7,6 +7,7 @@ same way.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -108,16 +109,17 @@ def find_notices(text: list[str], notices: list[tuple[str, list[str]]],
             places.setdefault(word, []).append(k)
     found = []
     for name, notice in notices:
-        # A covered notice has one of its rarest words here unless more than a fifth is missing.
-        rare = sorted(set(notice), key=lambda w: (len(places.get(w, ())), w))[:int((1 - least) * len(notice)) + 1]
+        need = math.ceil(least * len(notice) - 1e-9)
+        # One place more than may be missing: a covered notice has at least one of them here.
+        rare = sorted(range(len(notice)), key=lambda i: (len(places.get(notice[i], ())), i))[:len(notice) - need + 1]
         done = -1
-        for k in sorted({p - notice.index(w) for w in rare for p in places.get(w, ())}):
+        for k in sorted({p - i for i in rare for p in places.get(notice[i], ())}):
             slack = 2 + len(notice) // 4
             if k + len(notice) // 2 <= done:
                 continue
             start = max(done + 1, k - slack)
             pairs = align(text[start:k + len(notice) + slack], notice)
-            if pairs and len(pairs) >= least * len(notice):
+            if pairs and len(pairs) >= need:
                 found.append((name, len(pairs) / len(notice), start + pairs[0][0], start + pairs[-1][0]))
                 done = found[-1][3]
     kept: list[tuple[str, float, int, int]] = []

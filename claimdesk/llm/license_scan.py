@@ -24,6 +24,22 @@ from claimdesk.llm.words import hashes, slices, small_batches, string_bytes, wor
 LEAST_COVERAGE = 0.8
 MARKS = ".,;:!?\"'()[]<>*#$%&|/"
 
+#: Words that tell licenses apart: a notice must agree with the text on all of them.
+TELLING = frozenset("lesser affero mit apache mozilla gnu cc by-sa by-nc by-nd by-nc-sa by-nc-nd neither endorse "
+                    "1.0 1.1 2.0 2.1 2.5 3.0 4.0".split())
+#: These too where a notice names a version; elsewhere they number clauses.
+VERSIONS = frozenset("123")
+
+_GNU = ("{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR "
+        "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+        "PARTICULAR PURPOSE ARE DISCLAIMED.")
+
 #: Public notices by which works name their license.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -41,8 +57,15 @@ NOTICES = (
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
             "Software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    ("GPL-2.0", _GNU.format("This program", "General", "2")),
+    ("LGPL-2.0", _GNU.format("This library", "Library General", "2")),
+    ("LGPL-2.1", _GNU.format("This library", "Lesser General", "2.1")),
+    ("LGPL-3.0", _GNU.format("This library", "Lesser General", "3")),
+    ("AGPL-3.0", _GNU.format("This program", "Affero General", "3")),
+    ("BSD-2-Clause", _BSD.format("")),
+    ("BSD-3-Clause", _BSD.format("Neither the name of the copyright holder nor the names of its contributors may be used to "
+                                 "endorse or promote products derived from this software without specific prior written "
+                                 "permission. ")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -99,6 +122,14 @@ def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def _agree(text: list[str], notice: list[str], pairs: list[tuple[int, int]]) -> bool:
+    """Whether all telling words of the notice, and of the text between the first and last pair, are aligned."""
+    telling = TELLING | VERSIONS if "version" in notice else TELLING
+    here, there = {a for a, _ in pairs}, {b for _, b in pairs}
+    return (all(k in there for k, word in enumerate(notice) if word in telling)
+            and all(k in here for k in range(pairs[0][0], pairs[-1][0]) if text[k] in telling))
+
+
 def find_notices(text: list[str], notices: list[tuple[str, list[str]]],
                  least: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int]]:
     """(license, coverage, first word, last word) of notices in a text; of overlapping ones the best covered stays."""
@@ -118,8 +149,9 @@ def find_notices(text: list[str], notices: list[tuple[str, list[str]]],
             if k + len(notice) // 2 <= done:
                 continue
             start = max(done + 1, k - slack)
-            pairs = align(text[start:k + len(notice) + slack], notice)
-            if pairs and len(pairs) >= need:
+            part = text[start:k + len(notice) + slack]
+            pairs = align(part, notice)
+            if pairs and len(pairs) >= need and _agree(part, notice, pairs):
                 found.append((name, len(pairs) / len(notice), start + pairs[0][0], start + pairs[-1][0]))
                 done = found[-1][3]
     kept: list[tuple[str, float, int, int]] = []

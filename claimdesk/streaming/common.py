@@ -9,6 +9,10 @@ from claimdesk.session import path_exists
 from claimdesk.sources.tables import SCHEMAS, table_path
 
 
+#: A backlog is worked off in batches of so many files, which bounds what one batch holds of a key.
+FILES_A_BATCH = 200
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """A Parquet file source for one of the request tables, with its declared schema.
 
@@ -28,7 +32,7 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
 
 
 def request_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, table_path(tables_dir, name), name)
+    return read_stream(spark, table_path(tables_dir, name), name, FILES_A_BATCH)
 
 
 def run_available(query_builder, checkpoint: str) -> None:

@@ -67,8 +67,10 @@ def test_lifecycle_stream_resumes_and_equals_the_replay(spark, small_dir):
         part.write.parquet(f"{src}/part-{k}")
         got = stream.run_lifecycle_stream(spark, read_stream(spark, f"{src}/*", "commands"), snapshot.lost_ids,
                                           snapshot.claims, snapshot.students, f"{run}/sink", f"{run}/checkpoint")
+        # Counted after every delivery, and once more without any.
+        for _ in range(k + 1):
+            counts = stream.run_live_counts(spark, snapshot.lost_ids, snapshot.claims, f"{run}/sink", f"{run}/counts")
     want = lifecycle.replay(spark, snapshot.lost_ids, snapshot.claims, snapshot.students, log, new_run_dir(spark, "test-replay"))
     columns = lifecycle.OUTCOME_COLUMNS
     assert normalize(got.select(*columns).collect()) == normalize(want["outcomes"].select(*columns).collect())
-    counts = stream.live_counts(stream.opening_counts(snapshot.lost_ids, snapshot.claims), got)
     assert normalize(counts.collect()) == normalize(stream.opening_counts(want["lost_ids"], want["claims"]).collect())

@@ -1,15 +1,16 @@
 """Text comparison that ignores case and accents, and search patterns.
 
-Equality, grouping and plain substring search use Spark's ``UNICODE_CI_AI``
-collation, so they follow the Unicode collation algorithm at primary
-strength.  Patterns with wildcards cannot use a collation (``LIKE`` rejects
-it), so they run on a folded form of the text instead: lower case with
-accents removed by a ``translate`` table derived from the Unicode
-decompositions.  Both stay inside the JVM; no Python runs per row.
+Equality and grouping use Spark's ``UNICODE_CI_AI`` collation, so they follow
+the Unicode collation algorithm at primary strength.  Searches need wildcards,
+which a collation does not allow (``LIKE`` rejects it), so they run on a folded
+form of term and text: lower case, without accents and strokes, and with
+letters such as ß spelled out.  Both stay inside the JVM; no Python runs per
+row.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from dataclasses import dataclass
 
@@ -24,36 +25,44 @@ def ci_ai(col: Column | str) -> Column:
     return F.collate(F.col(col) if isinstance(col, str) else col, CI_AI)
 
 
-def _accent_table() -> tuple[str, str]:
-    """Lower-case Latin letters with diacritics and their base letters.
+# Letters that search treats as two or three; the collation does the same.
+SPELLED_OUT = {"ß": "ss", "æ": "ae", "œ": "oe", "ĳ": "ij", "ﬀ": "ff", "ﬁ": "fi", "ﬂ": "fl", "ﬃ": "ffi", "ﬄ": "ffl", "ﬆ": "st"}
 
-    Built from the Unicode decompositions of the Latin-1 Supplement, Latin
-    Extended-A/B and Latin Extended Additional blocks: a letter whose
-    canonical decomposition is an ASCII letter followed by combining marks
-    maps to that ASCII letter.
+
+def _plain_letter(letter: str) -> str:
+    """The letter without its marks; strokes are told by the letter's name, as they have no decomposition."""
+    if letter == "ð":
+        return "d"
+    base, *marks = unicodedata.normalize("NFD", letter)
+    if not all(map(unicodedata.combining, marks)):
+        return letter
+    stroked = re.fullmatch(r"LATIN SMALL LETTER ([DHLO]) WITH STROKE", unicodedata.name(base, ""))
+    return stroked[1].lower() if stroked else base
+
+
+def _letter_table() -> tuple[str, str]:
+    """Lower-case letters of the Latin and Greek blocks that have marks, and the same letters without."""
+    blocks = [*range(0x00C0, 0x0250), *range(0x0370, 0x0400), *range(0x1E00, 0x2000)]
+    letters = [c for c in map(chr, blocks) if c.isalpha() and c == c.lower() and _plain_letter(c) != c]
+    return "".join(letters), "".join(map(_plain_letter, letters))
+
+
+_MARKED, _PLAIN = _letter_table()
+
+
+def fold(col: Column | str, spell_out: bool = True) -> Column:
+    """Lower case without accents, be they part of a letter or characters of their own.
+
+    Letters that stand for several are spelled out, unless each is to stay one character.
     """
-    src, dst = [], []
-    blocks = list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00))
-    for cp in blocks:
-        ch = chr(cp)
-        if ch != ch.lower():
-            continue
-        parts = unicodedata.normalize("NFD", ch)
-        base, marks = parts[0], parts[1:]
-        if (len(parts) > 1 and base.isascii() and base.isalpha()
-                and all(unicodedata.combining(m) for m in marks)):
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
-
-
-_ACCENTED, _PLAIN = _accent_table()
-
-
-def fold(col: Column | str) -> Column:
-    """Lower case without accents, be they part of a letter or characters of their own."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.translate(F.lower(c), _ACCENTED, _PLAIN), r"\p{M}", "")
+    plain = F.regexp_replace(F.translate(F.lower(c), _MARKED, _PLAIN), r"\p{M}", "")
+    if not spell_out:
+        return plain
+    spelled = plain
+    for letter, letters in SPELLED_OUT.items():
+        spelled = F.replace(spelled, F.lit(letter), F.lit(letters))
+    return F.when(plain.rlike(f"[{''.join(SPELLED_OUT)}]"), spelled).otherwise(plain)
 
 
 def normalize_space(col: Column | str) -> Column:
@@ -106,15 +115,11 @@ class SearchTerm:
         return cls(tuple(merged))
 
     @property
-    def has_wildcards(self) -> bool:
-        return any(kind != "lit" for kind, _ in self.tokens)
+    def counts_characters(self) -> bool:
+        return any(kind == "one" for kind, _ in self.tokens)
 
-    @property
-    def literal(self) -> str:
-        return "".join(text for _, text in self.tokens)
-
-    def like_pattern(self) -> Column:
-        """A LIKE pattern over folded text that finds the term anywhere."""
+    def like_pattern(self, spell_out: bool = True) -> Column:
+        """A LIKE pattern over text folded the same way that finds the term anywhere."""
         parts: list[Column] = [F.lit("%")]
         for kind, text in self.tokens:
             if kind == "any":
@@ -122,7 +127,7 @@ class SearchTerm:
             elif kind == "one":
                 parts.append(F.lit("_"))
             else:
-                parts.append(F.regexp_replace(fold(F.lit(text)), r"([%_\\])", r"\\$1"))
+                parts.append(F.regexp_replace(fold(F.lit(text), spell_out), r"([%_\\])", r"\\$1"))
         parts.append(F.lit("%"))
         return F.concat(*parts)
 
@@ -137,12 +142,11 @@ def contains_term(col: Column | str, term: str) -> Column:
     NULL columns give false, so a row with every searched column NULL never
     matches.
     """
-    c = F.col(col) if isinstance(col, str) else col
     parsed = SearchTerm.parse(term)
-    if parsed.has_wildcards:
-        hit = F.like(fold(c), parsed.like_pattern())
-    else:
-        hit = ci_ai(c).contains(F.lit(parsed.literal))
+    hit = F.like(fold(col), parsed.like_pattern())
+    if parsed.counts_characters:
+        # One character may also be a letter that folding would spell out.
+        hit = hit | F.like(fold(col, spell_out=False), parsed.like_pattern(spell_out=False))
     return F.coalesce(hit, F.lit(False))
 
 

@@ -102,7 +102,9 @@ def register_students(students: DataFrame, signups: DataFrame) -> tuple[DataFram
                  valid.select("seq", F.col("_number").alias("k")).join(existing_n, "k", "left_semi")
                  .select("seq")).distinct())
     candidates = valid.join(clash, "seq", "left_anti")
-    fam_e = candidates.select("seq", ci_ai("_email").alias("k"))
+    # Equal addresses are named by the first signup that has one: as plain text, case would tell them apart.
+    emails = candidates.select("seq", ci_ai("_email").alias("email"))
+    fam_e = emails.join(emails.groupBy("email").agg(F.min("seq").alias("k")), "email").select("seq", "k")
     fam_n = candidates.select("seq", F.col("_number").alias("k"))
     wins = first_wins(candidates, [fam_e, fam_n])
     accepted = wins.filter("won").select("seq")

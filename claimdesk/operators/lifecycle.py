@@ -6,14 +6,14 @@ Plan:
 2. Guards that need only the request row -- validation, an unknown student
    number, an unknown action -- are decided with column expressions and a
    join to ``students``; those commands never reach step 3.
-3. The remaining commands, plus the snapshot rows of the items they touch
-   and of those items' claims, are hash-partitioned by item key and sorted
-   by (item, seed rows first, seq).  A ``mapInPandas`` fold walks each
-   partition once, keeping only the state of the item it is on, and applies
-   ``claim_rules.apply_command`` in ``seq`` order.  Memory is bounded by one
-   item's claims, not by the number of commands.
-4. Untouched items and claims pass through with anti joins, so the Python
-   fold sees only items that have commands.
+3. The remaining commands are grouped by item into an array in ``seq`` order,
+   and ``item_fold.fold_items`` applies them one after the other to the item's
+   state with a Spark expression; no Python runs.
+4. Items with more than ``LONG_HISTORY`` commands and claims would make rows
+   too large for that.  Theirs are hash-partitioned by item key and sorted by
+   (item, seed rows first, seq), and a ``mapInPandas`` fold walks them with
+   ``claim_rules.apply_command``, keeping only the state of the item it is on.
+5. Untouched items and claims pass through with anti joins.
 
 The result is written as a new snapshot folder (next ``lost_ids``, next
 ``claims``, ``outcomes``) and a manifest written last marks it complete; the
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimdesk.operators.claim_rules import ACTIONS, ItemState, apply_command
+from claimdesk.operators.item_fold import fold_items
 from claimdesk.operators.validation import claim_request_ok, notes_ok
 from claimdesk.session import ship_package
 from claimdesk.sources.tables import SCHEMAS
@@ -70,6 +71,8 @@ FOLD_OUTPUT = T.StructType([
 ])
 
 OUTCOME_COLUMNS = ["seq", "action", "accepted", "reason", "id"]
+#: Items with more commands and claims than this are walked row by row instead of as one array.
+LONG_HISTORY = 1000
 STREAM_OUTCOME_COLUMNS = OUTCOME_COLUMNS + ["lost_id_id", "item_status_before", "item_status_after",
                                             "claim_status_before", "claim_status_after"]
 
@@ -227,18 +230,25 @@ def _fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> Data
 
 
 def replay_fold(lost_ids: DataFrame, claims: DataFrame, guarded: DataFrame,
-                commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+                commands: DataFrame, long_history: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(fold output, request-level refusals) for a command log; nothing is executed yet.
 
     ``guarded`` is the log after ``request_guards``.
     """
+    long_history = LONG_HISTORY if long_history is None else long_history
     guarded = guarded.withColumn("out_id", F.coalesce(F.col("claim_id"), F.col("lost_id_id")))
     refused = guarded.filter(F.col("pre_reason").isNotNull())
     live = _assign_missing_claim_keys(guarded.filter(F.col("pre_reason").isNull()), claims, commands)
-    fold_in = (_fold_input(lost_ids, claims, live)
-               .repartition("lost_id_id")
-               .sortWithinPartitions("lost_id_id", "kind", "seq"))
-    return fold_in.mapInPandas(fold_partition, FOLD_OUTPUT), refused
+    fold_in = _fold_input(lost_ids, claims, live)
+    sizes = fold_in.groupBy("lost_id_id").agg(F.count("*").alias("_rows"))
+    long_items = sizes.filter(F.col("_rows") > long_history).select("lost_id_id")
+    walked = (fold_in.join(long_items, "lost_id_id", "left_semi").select(*FOLD_INPUT.fieldNames())
+              .repartition("lost_id_id").sortWithinPartitions("lost_id_id", "kind", "seq")
+              .mapInPandas(fold_partition, FOLD_OUTPUT))
+    folded = fold_items(fold_in.join(long_items, "lost_id_id", "left_anti"))
+    shaped = folded.select(*[F.col(f.name).cast(f.dataType) if f.name in folded.columns
+                             else F.lit(None).cast(f.dataType).alias(f.name) for f in FOLD_OUTPUT.fields])
+    return shaped.unionByName(walked), refused
 
 
 def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,

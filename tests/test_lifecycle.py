@@ -99,8 +99,10 @@ def sequential_replay(items: pd.DataFrame, claims: pd.DataFrame, students: pd.Da
     return sorted(out), {k: (v, updated[k]) for k, v in status.items()}, cl
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_replay_matches_sequential_model(spark, request, which):
+@pytest.mark.parametrize("which, long_history", [("small_dir", 1000), ("odd_dir", 1000), ("small_dir", 0), ("odd_dir", 4)])
+def test_replay_matches_sequential_model(spark, request, monkeypatch, which, long_history):
+    """Whether items are folded as arrays or, having long histories, row by row."""
+    monkeypatch.setattr(LC, "LONG_HISTORY", long_history)
     folder = request.getfixturevalue(which)
     s = Snapshot.read(spark, folder)
     cmds = read_table(spark, folder, "commands")

@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from claimdesk.operators import analytics, audits, changes, exports, lifecycle, listings, validation
+from claimdesk.operators import analytics, audits, changes, exports, feed, lifecycle, listings, validation
 from claimdesk.session import new_run_dir
 from claimdesk.sources.files import list_files
 from claimdesk.sources.sinks import read_csv, read_json, write_csv, write_json
@@ -170,3 +170,81 @@ def test_outcome_shares(spark):
                                      "action string, reason string")
     got = {(r.action, r.reason): (r.n_commands, r.share) for r in lifecycle.outcome_counts(outcomes).collect()}
     assert got[("submit", None)] == (2, 0.5) and got[("submit", "invalid")] == (1, 0.25)
+
+
+def test_claim_register_joins_card_claimant_and_admin(desk):
+    admins, students, items, claims = desk
+    rows = {r.id: r for r in listings.claim_register(claims, items, students, admins).collect()}
+    assert {k: (r.lost_student_id, r.lost_student_name, r.claimant_student_id, r.first_name, r.processed_by_admin, r.status)
+            for k, r in rows.items()} == {
+        11: (" 100 ", "eva  BANDA", "100", "Éva", "Ann Lee", "rejected"), 12: (" 100 ", "eva  BANDA", "200", "Tom", None, "pending"),
+        13: ("200", "Ann", "100", "Éva", None, "approved"), 14: ("200", "Ann", "200", "Tom", None, None)}
+    found = lambda **choice: sorted(r.id for r in listings.claim_register(claims, items, students, admins, **choice).collect())
+    assert found(term="EVA") == [11, 12, 13]  # the card's name or the claimant's
+    assert found(term="phiri", status="pending") == [12]
+    assert found(term="eva", status="all") == [11, 12, 13]
+    assert found(status="collected") == []
+
+
+def test_claim_details_of_wanted_keys(spark, desk):
+    admins, students, items, claims = desk
+    keys = spark.createDataFrame([(11,), (11,), (14,), (99,)], "id long")
+    rows = listings.claim_detail(claims, items, students, admins, keys).orderBy("id").collect()
+    assert [(r.id, r.description, r.email, r.processed_at is None) for r in rows] == [
+        (11, 'a "red", torn\ncard', "eva@x", False), (14, None, "tom@x", True)]
+
+
+def test_receipts_cover_decided_claims_only(desk):
+    admins, students, items, claims = desk
+    rows = listings.claim_receipt(claims, items, students).orderBy("id").collect()
+    assert [(r.id, r.admin_notes, r.lost_student_name, r.id_type, r.first_name, r.last_name, r.email) for r in rows] == [
+        (11, "", "eva  BANDA", None, "Éva", "Banda", "eva@x"), (13, None, "Ann", None, "Éva", "Banda", "eva@x")]
+
+
+def test_students_see_only_their_own_claims(spark, desk):
+    admins, students, items, claims = desk
+    asks = spark.createDataFrame([("100", 11), ("100", 11), ("200", 11), ("100", 12), ("200", 14), (None, 13), ("900", 13), ("100", None)],
+                                 "student_id string, claim_id long")
+    rows = listings.student_claim_detail(claims, items, students, asks).orderBy("id").collect()
+    assert [(r.requested_by, r.id, r.student_id, r.student_name, r.found_date) for r in rows] == [
+        ("100", 11, " 100 ", "eva  BANDA", date(2024, 11, 1)), ("200", 14, "200", "Ann", date(2024, 11, 2))]
+
+
+def test_items_with_the_admin_who_registered_them(desk):
+    admins, _, items, _ = desk
+    rows = listings.item_with_admin(items, admins)
+    assert rows.columns == [*items.columns, "added_by_admin"]
+    assert [(r.id, r.added_by, r.added_by_admin) for r in rows.orderBy("id").collect()] == [(1, 1, "Ann Lee"), (2, None, None), (3, None, None)]
+
+
+def test_feed_merges_recent_items_and_claim_events(spark, desk):
+    admins, students, _, claims = desk
+    items = table(spark, "lost_ids", [
+        {"id": k, "student_name": f"card {k}", "id_type": "other", "added_by": who, "created_at": when} for k, who, when in
+        [(1, 1, at(5)), (2, 1, at(5)), (3, 1, at(4, 5)), (4, None, at(5)), (5, 77, at(5)), (6, 1, at(1)), (7, 1, None)]])
+    newest = feed.recent_items(items, admins, as_of="2024-11-10 00:00:00", limit=5).collect()
+    assert [(r.activity_type, r.item_id, r.admin_name, r.actor_name) for r in newest] == [
+        ("lost_id_added", 1, "Ann Lee", None), ("lost_id_added", 2, "Ann Lee", None)]  # two: half of five, rounded down
+    got = feed.activity_feed(items, claims, students, admins, as_of="2024-11-10 00:00:00", limit=6).collect()
+    # At equal times items come before claims, then smaller keys first.
+    assert [(r.activity_type, r.item_id, r.activity_time.hour, r.actor_name) for r in got] == [
+        ("claim_approved", 13, 10, "Éva Banda"), ("lost_id_added", 1, 0, None), ("lost_id_added", 2, 0, None),
+        ("claim_submitted", 12, 0, "Tom Phiri"), ("lost_id_added", 3, 5, None), ("claim_rejected", 11, 2, "Ann Lee")]
+
+
+def test_signups_are_registered_or_refused(spark, desk):
+    # Made-up people.
+    good = {"firstName": " Zoe ", "lastName": "Moyo", "phone": "0971234567", "password_length": 8, "password_hash": "h"}
+    rows = [{"seq": k, "ts": at(20, k), **good, "student_id": number, "email": email, **change} for k, (number, email, change) in enumerate([
+        (" 202100000001 ", "zoe@mail.com", {}),
+        ("202100000002", "ZOE@mail.com", {}),                   # the first one has the address
+        ("202100000002", "two@mail.com", {}),                   # free again, as the one before was refused
+        ("202100000003", "not an address", {}),
+        ("202100000004", "four@mail.com", {"password_length": 3}),
+        ("202100000001", "five@mail.com", {})])]
+    outcomes, after = changes.register_students(desk[1], table(spark, "signups", rows))
+    assert [tuple(r)[1:] for r in outcomes.orderBy("seq").collect()] == [
+        (True, None, 9), (False, "duplicate", None), (True, None, 10), (False, "invalid", None), (False, "invalid", None),
+        (False, "duplicate", None)]
+    assert [(r.id, r.student_id, r.first_name, r.email, r.created_at.hour) for r in after.filter("id > 8").orderBy("id").collect()] == [
+        (9, "202100000001", "Zoe", "zoe@mail.com", 0), (10, "202100000002", "Zoe", "two@mail.com", 2)]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimdesk.functions.ordering import with_position
+from claimdesk.functions.text import _MARKED, SPELLED_OUT, ci_ai, contains_term, fold
 from claimdesk.operators import changes as C
 from claimdesk.operators import listings as L
 from claimdesk.operators import validation as V
@@ -80,6 +82,26 @@ def _items(spark, names):
     return spark.createDataFrame(rows, SCHEMAS["lost_ids"])
 
 
+@pytest.mark.parametrize("place, terms", [
+    ("Søren", ["soren", "SØREN", "sören", "s_ren"]), ("Łukasz", ["lukasz", "ŁUKASZ", "_ukasz"]), ("Đorđe", ["dorde", "đorđe"]),
+    ("Straße", ["strasse", "STRASSE", "straße", "stra_e", "stras", "stra__e"]), ("strasse", ["straße", "stra__e"]),
+    ("Ærø", ["aero", "ærø", "_ro", "a"]), ("ﬁsh", ["fish", "FI"]), ("Ελλάδα", ["ελλαδα", "ΕΛΛΆΔΑ"]), ("Jose\u0301", ["josé", "jose"])])
+def test_a_trailing_wildcard_changes_nothing(spark, place, terms):
+    rows = spark.createDataFrame([(place,), ("none of these words",), (None,)], "place string")
+    for term in terms:
+        for given in (term, f"{term}%", f"%{term}"):
+            assert [r.place for r in rows.filter(contains_term("place", given)).collect()
+                    if r.place == place] == [place], given
+    assert rows.filter(contains_term("place", "stra_se")).count() == (place == "strasse" or place == "Straße")
+
+
+def test_folding_follows_the_collation(spark):
+    """Every letter equals its folded form under the collation that groups and compares use."""
+    letters = [*_MARKED, *SPELLED_OUT]
+    rows = spark.createDataFrame([(c,) for c in letters], "letter string")
+    assert rows.filter(ci_ai("letter") != ci_ai(fold("letter"))).collect() == []
+
+
 def test_search_ignores_case_and_accents_and_honours_wildcards(spark):
     items = _items(spark, [("José Banda", None), ("JOSE", "50% off"), ("Mary", "a_b"),
                            ("Zoe", None), (None, None)])

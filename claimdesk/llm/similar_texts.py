@@ -27,6 +27,8 @@ PERCENT = 80
 #: Counters of how often shingles occur; they only decide the order of shingles, never a result.
 COUNTERS = 1 << 20
 _BLOCK = 1 << 12
+#: Bytes that whole sets keep of each shingle's hash: enough that two sets hardly ever share one by chance.
+_HASH_BYTES = 5
 #: Slots of the filter that keeps texts from being read in full for nothing.
 WANTED_SLOTS = 1 << 22
 
@@ -148,6 +150,10 @@ def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
         sets, "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>, parity binary")
 
 
+def _short_hashes(hashed: np.ndarray) -> bytes:
+    return np.unique(hashed).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+
+
 def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The whole shingle sets of wanted documents, and of a few more that share a slot with one."""
     spark = documents.sparkSession
@@ -164,8 +170,7 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 first, hashed = shingles(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()),
-                     pa.array([np.unique(hashed[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)],
-                              pa.binary())], names=["doc_id", "shingles"])
+                     pa.array([_short_hashes(hashed[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())], names=["doc_id", "shingles"])
 
     return documents.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")
 
@@ -182,9 +187,10 @@ def _may_link(n_a: pd.Series, parity_a: pd.Series, n_b: pd.Series, parity_b: pd.
 def _links(a: pd.Series, b: pd.Series) -> pd.Series:
     out = []
     for x, y in zip(a, b, strict=True):
-        total = (len(x) + len(y)) // 8
-        both = np.concatenate((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)))
-        both.sort()
+        total = (len(x) + len(y)) // _HASH_BYTES
+        wide = np.zeros((total, 8), np.uint8)
+        wide[:, :_HASH_BYTES] = np.frombuffer(x + y, np.uint8).reshape(-1, _HASH_BYTES)
+        both = np.sort(wide.view("<u8").ravel())
         shared = int((both[1:] == both[:-1]).sum())
         out.append(100 * shared >= PERCENT * (total - shared))
     return pd.Series(out, dtype=bool)
@@ -192,7 +198,10 @@ def _links(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _verify(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) that link: first by their parities, then by their whole sets."""
-    side = sets.select("doc_id", "n_shingles", "parity")
+    pairs = stored(pairs, "pairs")
+    # Only what is in a pair is worth moving to it.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    side = sets.select("doc_id", "n_shingles", "parity").join(paired, "doc_id", "left_semi")
     likely = stored(pairs.join(side.toDF("a", "n_a", "parity_a"), "a").join(side.toDF("b", "n_b", "parity_b"), "b")
                     .filter(_may_link("n_a", "parity_a", "n_b", "parity_b")).select("a", "b"), "likely-pairs")
     whole = _whole_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("doc_id")))

@@ -23,6 +23,7 @@ input tables are never overwritten.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -251,13 +252,12 @@ def replay_fold(lost_ids: DataFrame, claims: DataFrame, guarded: DataFrame,
     return shaped.unionByName(walked), refused
 
 
-def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,
-                 students: DataFrame, commands: DataFrame, out_dir: str) -> dict[str, str]:
-    """Replay the commands and write next lost_ids, next claims and outcomes under out_dir.
+def replay_outcomes(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame, students: DataFrame,
+                    commands: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """One outcome per command, and the fold they come from; no next tables are written.
 
-    The guarded log and the fold are each computed once, written and read
-    back, cutting the lineage before the joins that follow.  A manifest
-    written last lists the tables and their row counts.
+    The guarded log and the fold are each computed once, written under out_dir
+    and read back, cutting the lineage before the joins that follow.
     """
     ship_package(spark)
     guarded_path = f"{out_dir}/_guarded"
@@ -273,7 +273,20 @@ def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,
     outcomes = (fold.filter(F.col("rec") == "outcome")
                 .select(*STREAM_OUTCOME_COLUMNS)
                 .unionByName(refused_out, allowMissingColumns=True))
+    return outcomes, fold
+
+
+def write_manifest(spark: SparkSession, paths: dict[str, str], out_dir: str) -> None:
+    """List the written tables and their row counts; a run without this file did not finish."""
+    parts = [spark.read.parquet(path).agg(F.count("*").alias("row_count"))
+             .select(F.lit(name).alias("table"), F.lit(path).alias("path"), "row_count") for name, path in paths.items()]
+    reduce(DataFrame.unionByName, parts).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/_manifest.parquet")
 
+
+def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,
+                 students: DataFrame, commands: DataFrame, out_dir: str) -> dict[str, str]:
+    """Replay the commands and write next lost_ids, next claims and outcomes under out_dir, then a manifest."""
+    outcomes, fold = replay_outcomes(spark, lost_ids, claims, students, commands, out_dir)
     item_state = fold.filter(F.col("rec") == "item").select(
         F.col("lost_id_id").alias("id"), F.col("exists").alias("_exists"),
         F.col("status").alias("_status"), F.col("updated_at").alias("_updated_at"))
@@ -294,12 +307,7 @@ def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,
     next_items.write.mode("errorifexists").parquet(paths["lost_ids"])
     next_claims.write.mode("errorifexists").parquet(paths["claims"])
     outcomes.write.mode("errorifexists").parquet(paths["outcomes"])
-    manifest = None
-    for name, path in paths.items():
-        part = spark.read.parquet(path).agg(F.count("*").alias("row_count")) \
-            .select(F.lit(name).alias("table"), F.lit(path).alias("path"), "row_count")
-        manifest = part if manifest is None else manifest.unionByName(part)
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/_manifest.parquet")
+    write_manifest(spark, paths, out_dir)
     return paths
 
 

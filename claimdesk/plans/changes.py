@@ -124,8 +124,15 @@ def replay_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replay(spark, tables_dir, "replay")[2]["outcomes"].select(*LC.OUTCOME_COLUMNS)
 
 
+def _outcomes(spark: SparkSession, tables_dir: str, name: str) -> tuple[Snapshot, DataFrame, DataFrame]:
+    """The snapshot, the commands and their outcomes, without the next tables."""
+    s, commands = Snapshot.read(spark, tables_dir), read_table(spark, tables_dir, "commands")
+    outcomes, _ = LC.replay_outcomes(spark, s.lost_ids, s.claims, s.students, commands, new_run_dir(spark, name))
+    return s, commands, outcomes
+
+
 def lifecycle_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LC.outcome_counts(_replay(spark, tables_dir, "replay")[2]["outcomes"])
+    return LC.outcome_counts(_outcomes(spark, tables_dir, "outcome-counts")[2])
 
 
 def claims_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,8 +171,8 @@ def pseudonymised_export(spark: SparkSession, tables_dir: str, secret: str | Non
 
 def student_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages to students about the decisions in the command log."""
-    s, _, out = _replay(spark, tables_dir, "student-updates")
-    return AR.student_updates(out["outcomes"], read_table(spark, tables_dir, "commands"), s.lost_ids, s.claims, s.students)
+    s, commands, outcomes = _outcomes(spark, tables_dir, "student-updates")
+    return AR.student_updates(outcomes, commands, s.lost_ids, s.claims, s.students)
 
 
 def roll_forward_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,8 +180,9 @@ def roll_forward_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each stage starts from the tables that the stage before wrote.  The run's
     folder ends up with the next snapshot, the refused requests with their
-    reasons and the image files that edits and deletions released.  Returns the
-    changed rows of the snapshot tables.
+    reasons and the image files that edits and deletions released.  A
+    manifest of the snapshot is written last: a folder without it holds a broken
+    run.  Returns the changed rows of the snapshot tables.
     """
     t = lambda n: read_table(spark, tables_dir, n)
     s = Snapshot.read(spark, tables_dir)
@@ -212,4 +220,6 @@ def roll_forward_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
                "lost_ids": LC.change_set(s.lost_ids, last["lost_ids"]), "claims": claim_changes}
     report = reduce(DataFrame.unionByName, [
         c.select(F.lit(name).alias("table"), "id", "op", "status") for name, c in changes.items()])
-    return _write(spark, folder, {"changes": report})["changes"]
+    changed_rows = _write(spark, folder, {"changes": report})["changes"]
+    LC.write_manifest(spark, {name: f"{folder}/snapshot/{name}.parquet" for name in ("admins", "students", "lost_ids", "claims")}, folder)
+    return changed_rows

@@ -45,6 +45,24 @@ def image_reconcile(lost_ids: DataFrame, stored_files: DataFrame) -> DataFrame:
                        n_files.alias("n_files"))
 
 
+def unneeded_files(stored_files: DataFrame, final_cards: DataFrame, cards: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Stored files that none of the final cards names, with why each is there; nothing is deleted.
+
+    ``cards`` are the cards as they were before the requests. A file that one of
+    them named was released since; one that a request brought belongs to a
+    refused request or to a card changed again; the rest are unknown.
+    """
+    def names(table: DataFrame, found: str | None = None) -> DataFrame:
+        kept = table.filter("image_filename IS NOT NULL").select(F.col("image_filename").alias("name")).distinct()
+        return kept.withColumn(found, F.lit(True)) if found else kept
+
+    unused = stored_files.withColumn("name", stored_name(F.col("path"))).join(names(final_cards), "name", "left_anti")
+    brought = uploads.filter("path IS NOT NULL").select("path").distinct().withColumn("_brought", F.lit(True))
+    reason = F.when(F.col("_named"), "released").when(F.col("_brought"), "unused_upload").otherwise("unknown")
+    return (unused.join(names(cards, "_named"), "name", "left").join(brought, "path", "left")
+            .select("path", "length", "modification_time", reason.alias("reason")))
+
+
 IMAGE_MANIFEST_SQL = """
 WITH u AS (SELECT path, arg_min(seq, seq) AS seq, arg_min(original_name, seq) AS original_name,
                   arg_min(mimetype, seq) AS mimetype, arg_min(size, seq) AS size

@@ -18,6 +18,7 @@ from claimdesk.operators import archives as AR
 from claimdesk.operators import changes as C
 from claimdesk.operators import claim_actions as CA
 from claimdesk.operators import lifecycle as LC
+from claimdesk.operators.images import unneeded_files
 from claimdesk.operators.listings import claim_receipt
 from claimdesk.session import new_run_dir
 from claimdesk.sources.sinks import read_csv, write_csv
@@ -176,13 +177,25 @@ def student_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roll_forward_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all requests to the snapshot; returns the changed rows of its tables."""
+    return _roll_forward(spark, tables_dir)[1]
+
+
+def clean_up_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored image files that no card needs once all requests are applied."""
+    folder, _ = _roll_forward(spark, tables_dir)
+    t = lambda n: read_table(spark, tables_dir, n)
+    return unneeded_files(t("stored_files"), spark.read.parquet(f"{folder}/snapshot/lost_ids.parquet"), t("lost_ids"), t("uploads"))
+
+
+def _roll_forward(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     """Apply all requests to the snapshot: signups, registrations, edits, bulk approvals, then commands.
 
     Each stage starts from the tables that the stage before wrote.  The run's
     folder ends up with the next snapshot, the refused requests with their
     reasons and the image files that edits and deletions released.  A
     manifest of the snapshot is written last: a folder without it holds a broken
-    run.  Returns the changed rows of the snapshot tables.
+    run.  Returns the folder and the changed rows of the snapshot tables.
     """
     t = lambda n: read_table(spark, tables_dir, n)
     s = Snapshot.read(spark, tables_dir)
@@ -222,4 +235,4 @@ def roll_forward_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         c.select(F.lit(name).alias("table"), "id", "op", "status") for name, c in changes.items()])
     changed_rows = _write(spark, folder, {"changes": report})["changes"]
     LC.write_manifest(spark, {name: f"{folder}/snapshot/{name}.parquet" for name in ("admins", "students", "lost_ids", "claims")}, folder)
-    return changed_rows
+    return folder, changed_rows

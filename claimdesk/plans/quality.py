@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.operators import analytics as A
 from claimdesk.operators import audits as AU
+from claimdesk.operators import histories as H
 from claimdesk.operators import images as IM
 from claimdesk.operators import validation as V
 from claimdesk.session import new_run_dir
@@ -92,6 +93,19 @@ def late_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.late_commands(_t(spark, tables_dir, "commands"))
 
 
+def card_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.card_status_history(_t(spark, tables_dir, "lost_ids"), _t(spark, tables_dir, "claims"))
+
+
+def claim_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.claim_rings(_t(spark, tables_dir, "claims"), _t(spark, tables_dir, "students"))
+
+
+def claim_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Snapshot.read(spark, tables_dir)
+    return H.claim_triage(s.claims, s.lost_ids, s.students)
+
+
 def image_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IM.image_manifest(_t(spark, tables_dir, "stored_files"), _t(spark, tables_dir, "uploads"))
 

@@ -13,8 +13,8 @@ from claimdesk.llm.words import string_bytes, windows
 
 SLOTS = 1 << 16
 GRAMS = (3, 4, 5)
-#: Log odds from which the model blocks: about nine to one.
-BLOCK_ABOVE = 2.2
+#: Log odds from which the model blocks: about three to one.
+BLOCK_ABOVE = 1.1
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: (host and beginning of the path, verdict); the longest rule that fits a URL decides.
@@ -31,7 +31,11 @@ BLOCKED = (
     "sexy-dating.example.com/chat", "replica-watches.example.com/sale", "fake-rolex.example.net/buy",
     "free-warez.example.org/crack", "keygen-crack.example.com/download", "torrent-movies.example.net/free",
     "buy-followers.example.com/cheap", "win-free-phone.example.org/claim", "miracle-cure.example.com/order",
-    "seo-backlinks.example.net/buy", "casino-win-money.example.org/slots", "free-spins-casino.example.com/go")
+    "seo-backlinks.example.net/buy", "casino-win-money.example.org/slots", "free-spins-casino.example.com/go",
+    "cheap-meds.example.com/order", "pills-cheap-store.example.org/buy", "no-prescription-pills.example.net/cheap",
+    "ads-server.example.com/click", "banner-ads.example.org/serve", "click-track.example.net/pixel", "ad-tracker.example.com/id",
+    "pixel-tracking.example.org/ads", "link-farm.example.com/links", "spam-links.example.net/page", "spam-blog.example.org/seo",
+    "spam-pages.example.com/farm")
 #: Invented URLs of kinds that may stay.
 ALLOWED = (
     "www.city-library.example.org/en/catalogue", "blog.gardening.example.com/en/tomatoes", "news.harbour.example.com/de/2024",
@@ -43,17 +47,34 @@ ALLOWED = (
     "archive.example.org/en/3948.html", "support.printer.example.com/en/201", "www.orchestra.example.org/de/konzerte",
     "photos.birds.example.net/en/heron", "blog.teacher.example.com/es/lectura", "www.farm.example.org/en/5127",
     "standards.example.net/en/4711.html", "m.newspaper.example.com/fr/9034", "www.thelanguage.example.org/en/grammar",
-    "statistics.example.net/de/6172", "blog.notion.example.com/en/7350/", "www.another.example.org/en/1882")
+    "statistics.example.net/de/6172", "blog.notion.example.com/en/7350/", "www.another.example.org/en/1882",
+    "m.theses.example.org/en/2019", "farmers.example.com/en/barley",
+    "harbour.example.com/en/412", "meadow.example.com/de/88", "thimble.example.org/fr/5", "w.example.com/en/2", "together.example.com/en/77",
+    "athens.example.com/es/atenas", "mother.example.net/en/3", "thunder.example.com/fr/1", "m.leather.example.com/en/9",
+    "www.farmer.example.com/en/wheat", "track-and-field.example.org/en/results", "pillow.example.com/en/sizes",
+    "ought.example.com/de/4", "thousand.example.com/en/6", "blog.earth.example.com/de/15", "trainspotting.example.com/en/31")
 
 
-#: Every labelled host is also learned with these, so that an ordinary path speaks for neither side.
-PLAIN_PATHS = ("", "/en/1203", "/de/77/", "/fr/5.html", "/es/3104", "/en/8962")
+#: Labelled URLs that the model is fitted on, at most; more are left out by a hash of the URL.
+LABELLED_URLS = 100_000
+#: Every labelled host is also learned between these, so that ordinary first names and paths speak for neither side.
+PLAIN_PARTS = (("", ""), ("www.", "/en/1203"), ("m.", "/de/77/"), ("", "/fr/5.html"), ("blog.", "/es/3104"), ("www.", "/en/8962"))
 
 
-def labelled_urls() -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """Addresses to block and to allow."""
-    return tuple((*urls, *(url.partition("/")[0] + path for url in urls for path in PLAIN_PATHS))
-                 for urls in (BLOCKED, ALLOWED))
+def example_labels(spark: SparkSession) -> DataFrame:
+    """The invented URLs as a labelled table: url, blocked."""
+    return spark.createDataFrame([(f"http://{url}", urls is BLOCKED) for urls in (BLOCKED, ALLOWED) for url in urls],
+                                 "url string, blocked boolean")
+
+
+def url_model(labels: DataFrame) -> np.ndarray:
+    """The weights learned from a table of labelled URLs (url, blocked); rows without either are left out."""
+    rows = labels.filter("url IS NOT NULL AND blocked IS NOT NULL").select(
+        url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "blocked")
+    chosen = rows.orderBy(F.xxhash64("host", "path"), "host", "path").limit(LABELLED_URLS).collect()
+    blocked, allowed = (tuple(address for r in chosen if r.blocked == wanted
+                              for address in (r.host + r.path, *(first + r.host + path for first, path in PLAIN_PARTS))) for wanted in (True, False))
+    return train_url_model(blocked, allowed)
 
 
 def lower_ascii(text: Column) -> Column:
@@ -95,7 +116,7 @@ def gram_slots(addresses: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_url_model(blocked: tuple[str, ...], allowed: tuple[str, ...],
-                    steps: int = 300, rate: float = 0.02, decay: float = 0.1) -> np.ndarray:
+                    steps: int = 1000, rate: float = 0.005, decay: float = 1.0) -> np.ndarray:
     """Weights of a logistic regression, the last being the constant; high scores speak for block."""
     row, slot = gram_slots([*blocked, *allowed])
     wanted = np.array([1.0] * len(blocked) + [0.0] * len(allowed))
@@ -115,9 +136,10 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES,
 
     A null URL, or one without ``://``, has an empty host and path and no
     rule. Where no rule fits, the model decides; score is its log odds for
-    block. Repeated rows give repeated results; extra columns are ignored.
+    block; ``url_model`` learns its weights from other labels than the invented
+    ones. Repeated rows give repeated results; extra columns are ignored.
     """
-    weights = train_url_model(*labelled_urls()) if weights is None else weights
+    weights = url_model(example_labels(pages.sparkSession)) if weights is None else weights
 
     @F.pandas_udf(T.DoubleType())
     def score(host: pd.Series, path: pd.Series) -> pd.Series:

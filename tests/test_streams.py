@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimdesk.functions.ordering import with_position
@@ -13,9 +15,9 @@ from claimdesk.session import new_run_dir
 from claimdesk.sources.tables import Snapshot, read_table
 from claimdesk.streaming import lifecycle as stream
 from claimdesk.streaming import rates
-from claimdesk.streaming.common import read_stream
+from claimdesk.streaming.common import STATE_STORE, read_stream
 from claimdesk.streaming.event_time import run_event_time_stream
-from tests.conftest import normalize
+from tests.conftest import normalize, table
 
 
 def test_rate_stream_resumes_without_double_counting(spark, small_dir):
@@ -74,3 +76,30 @@ def test_lifecycle_stream_resumes_and_equals_the_replay(spark, small_dir):
     columns = lifecycle.OUTCOME_COLUMNS
     assert normalize(got.select(*columns).collect()) == normalize(want["outcomes"].select(*columns).collect())
     assert normalize(counts.collect()) == normalize(stream.opening_counts(want["lost_ids"], want["claims"]).collect())
+
+
+def _one_claim_taken(spark) -> tuple:
+    """A card with a student's claim on it, as a command stream over a snapshot."""
+    src = tempfile.mkdtemp(prefix="commands-src-")
+    at = dt.datetime(2024, 12, 1, 9)
+    table(spark, "commands", [{"seq": 1, "ts": at, "action": "submit", "lost_id_id": 5, "claim_id": 9, "student_id": "2020000001",
+                               "verification_details": "It has my name on the back"}]).write.parquet(f"{src}/part")
+    return (read_stream(spark, f"{src}/*", "commands"), table(spark, "lost_ids", [{"id": 5, "status": "available"}]),
+            table(spark, "claims", []), table(spark, "students", [{"id": 7, "student_id": "2020000001"}]))
+
+
+@pytest.fixture
+def default_store(spark):
+    """The session with Spark's own choice of state store, as a job finds it that configured nothing."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    yield spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, before)
+
+
+def test_lifecycle_stream_brings_its_own_state_store(spark, default_store):
+    commands, items, claims, students = _one_claim_taken(spark)
+    run = new_run_dir(spark, "test-store")
+    got = stream.run_lifecycle_stream(spark, commands, items, claims, students, f"{run}/sink", f"{run}/checkpoint")
+    assert [tuple(r) for r in got.select("seq", "accepted", "item_status_after").collect()] == [(1, True, "claimed")]
+    assert spark.conf.get(STATE_STORE) == default_store

@@ -103,3 +103,11 @@ def test_lifecycle_stream_brings_its_own_state_store(spark, default_store):
     got = stream.run_lifecycle_stream(spark, commands, items, claims, students, f"{run}/sink", f"{run}/checkpoint")
     assert [tuple(r) for r in got.select("seq", "accepted", "item_status_after").collect()] == [(1, True, "claimed")]
     assert spark.conf.get(STATE_STORE) == default_store
+
+
+def test_live_counts_bring_their_own_state_store(spark, default_store):
+    commands, items, claims, students = _one_claim_taken(spark)
+    run = new_run_dir(spark, "test-store-counts")
+    stream.run_lifecycle_stream(spark, commands, items, claims, students, f"{run}/sink", f"{run}/checkpoint")
+    counts = stream.run_live_counts(spark, items, claims, f"{run}/sink", f"{run}/counts")
+    assert sorted(map(tuple, counts.collect())) == [("claim", "pending", 1), ("item", "claimed", 1)]

@@ -111,3 +111,15 @@ def test_live_counts_bring_their_own_state_store(spark, default_store):
     stream.run_lifecycle_stream(spark, commands, items, claims, students, f"{run}/sink", f"{run}/checkpoint")
     counts = stream.run_live_counts(spark, items, claims, f"{run}/sink", f"{run}/counts")
     assert sorted(map(tuple, counts.collect())) == [("claim", "pending", 1), ("item", "claimed", 1)]
+
+
+def test_rate_stream_keeps_only_the_requests_of_open_windows(spark):
+    src, run = tempfile.mkdtemp(prefix="rate-src-"), new_run_dir(spark, "test-open-windows")
+    log = [{"seq": n, "ts": dt.datetime(2024, 12, 1) + dt.timedelta(minutes=n), "client": f"c{n % 2}"} for n in range(600)]
+    # The second delivery repeats a request of an open window and one of a window long closed.
+    for k, part in enumerate([log[:500] + log[490:500], [log[3], log[499]] + log[500:]]):
+        table(spark, "request_log", part).write.parquet(f"{src}/part-{k}")
+        got = rates.run_rate_windows(spark, read_stream(spark, f"{src}/*", "request_log"), f"{run}/sink", f"{run}/checkpoint")
+        held = spark.read.parquet(f"{run}/sink-open/{k}")
+        assert held.count() == held.select("seq").distinct().count() < 80
+    assert normalize(got.collect()) == normalize(request_rate_windows(table(spark, "request_log", log)).collect())

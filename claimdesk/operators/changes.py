@@ -94,14 +94,15 @@ def register_students(students: DataFrame, signups: DataFrame) -> tuple[DataFram
     checked = validate_signups(signups).select("seq", "valid")
     req = (signups.join(checked, "seq")
            .withColumn("_email", strip("email")).withColumn("_number", strip("student_id")))
-    existing_e = students.select(ci_ai("email").alias("k")).distinct()
-    existing_n = students.select(F.col("student_id").alias("k")).distinct()
+    existing_e = students.select(ci_ai("email").alias("k"))
+    existing_n = students.select(F.col("student_id").alias("k"))
     valid = req.filter("valid")
     clash = (valid.select("seq", ci_ai("_email").alias("k")).join(existing_e, "k", "left_semi")
              .select("seq").unionByName(
                  valid.select("seq", F.col("_number").alias("k")).join(existing_n, "k", "left_semi")
                  .select("seq")).distinct())
-    candidates = valid.join(clash, "seq", "left_anti")
+    # Stored once, so that settling the conflicts does not compare with all students again.
+    candidates = valid.join(clash, "seq", "left_anti").select("seq", "_email", "_number").checkpoint()
     # Equal addresses are named by the first signup that has one: as plain text, case would tell them apart.
     emails = candidates.select("seq", ci_ai("_email").alias("email"))
     fam_e = emails.join(emails.groupBy("email").agg(F.min("seq").alias("k")), "email").select("seq", "k")

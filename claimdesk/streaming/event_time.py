@@ -113,12 +113,12 @@ def run_event_time_stream(spark: SparkSession, commands: DataFrame, lost_ids: Da
     Progress, state and outcomes live in ``folder``, where a later run resumes.
     """
     ship_package(spark)
-    run_available(commands.writeStream.foreachBatch(arrival_writer(folder, delay)), f"{folder}/arrival-checkpoint")
+    run_available(spark, commands.writeStream.foreachBatch(arrival_writer(folder, delay)), f"{folder}/arrival-checkpoint")
     if not path_exists(spark, f"{folder}/arrivals"):
         return spark.createDataFrame([], OUTPUT)
     on_time = spark.readStream.schema(ARRIVALS).parquet(f"{folder}/arrivals/*").filter("NOT late").drop("late")
     stream = lifecycle_event_time_stream(on_time, lost_ids, claims, students, delay)
-    run_available(stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/outcomes"),
+    run_available(spark, stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/outcomes"),
                   f"{folder}/checkpoint")
 
     applied = spark.read.schema(OUTPUT).parquet(f"{folder}/outcomes")

@@ -65,7 +65,7 @@ def run_rate_windows(spark: SparkSession, requests: DataFrame, sink: str, checkp
                      delay: str = "1 hour") -> DataFrame:
     """Run the stream over what is available; return its closed windows and the open ones so far."""
     still_open = f"{sink}-open"
-    run_available(requests.writeStream.foreachBatch(window_writer(sink, still_open, window, max_requests, delay)), checkpoint)
+    run_available(spark, requests.writeStream.foreachBatch(window_writer(sink, still_open, window, max_requests, delay)), checkpoint)
     number = last_batch(spark, still_open)
     if number is None:
         return spark.createDataFrame([], RATE_SCHEMA)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+import claimdesk
 from claimdesk.functions.ordering import with_position
 from claimdesk.operators import lifecycle
 from claimdesk.operators.analytics import request_rate_windows, with_newest_seen
@@ -113,6 +118,25 @@ def test_live_counts_bring_their_own_state_store(spark, default_store):
     assert sorted(map(tuple, counts.collect())) == [("claim", "pending", 1), ("item", "claimed", 1)]
 
 
+@pytest.mark.parametrize("job", ["lifecycle_stream", "live_status_counts"])
+def test_stream_runs_where_only_the_calling_program_finds_the_package(small_dir, tmp_path, job):
+    program = """
+import sys
+from pyspark.sql import SparkSession
+package, work, tables, job = sys.argv[1:]
+sys.path.append(package)
+from claimdesk.plans import streams
+first = SparkSession.builder.master("local[4]").config(map={
+    "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": work}).getOrCreate()
+# A session beside the first one, neither of them configured.
+print("rows:", getattr(streams, job)(first.newSession(), tables).count())
+"""
+    elsewhere = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    ran = subprocess.run([sys.executable, "-c", program, str(Path(claimdesk.__file__).parents[1]), str(tmp_path), small_dir, job],
+                         cwd=tmp_path, env=elsewhere, capture_output=True, text=True, timeout=300)
+    assert "rows: " in ran.stdout, ran.stderr[-2000:]
+
+
 def test_rate_stream_keeps_only_the_requests_of_open_windows(spark):
     src, run = tempfile.mkdtemp(prefix="rate-src-"), new_run_dir(spark, "test-open-windows")
     log = [{"seq": n, "ts": dt.datetime(2024, 12, 1) + dt.timedelta(minutes=n), "client": f"c{n % 2}"} for n in range(600)]

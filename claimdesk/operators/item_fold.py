@@ -39,7 +39,8 @@ def _refusal(state: Column, command: Column, claim: Column) -> Column:
     other = (F.when(claim.isNull() | stranger, "claim_not_found")
              .when((command["action"] == "collect") & ~claim["status"].eqNullSafe("approved"), "not_approved")
              .when((command["action"] != "collect") & ~claim["status"].eqNullSafe("pending"), "not_pending"))
-    return F.when(command["action"] == "submit", submit).when(command["action"] == "delete_item", delete).otherwise(other)
+    by_state = F.when(command["action"] == "submit", submit).when(command["action"] == "delete_item", delete).otherwise(other)
+    return F.coalesce(command["refusal"], by_state)
 
 
 def _changed_claim(command: Column, claim: Column) -> Column:
@@ -83,17 +84,19 @@ def _apply(state: Column, command: Column) -> Column:
                                  lambda y: _next_state(y["x"]["state"], y["x"]["command"], y["x"]["claim"], y["reason"])))
 
 
-def fold_items(rows: DataFrame) -> DataFrame:
+def fold_items(rows: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Outcomes of all commands, and the final rows of items that changed and of their claims.
 
-    ``rows`` holds an item (kind 0), its claims (1) and its commands (2); ``rec``
-    tells outcomes, items and claims of the result apart.
+    ``rows`` holds an item (kind 0), its claims (1) and its commands (2), which
+    apply in the order of the columns ``order``; ``rec`` tells outcomes, items and
+    claims of the result apart.
     """
     keys = {name: F.col(name).cast("long") for name in ("claim_id", "student_key", "admin_id", "out_id")}
     typed = rows.withColumns(keys)
     claim = F.struct("student_key", "ts", "verification_details", "status", "admin_notes", "admin_id", "processed_at",
                      "collection_date").cast(CLAIM)
-    command = F.struct("seq", "ts", "action", "claim_id", "student_key", "admin_id", "verification_details", "admin_notes", "out_id")
+    fields = ("seq", "ts", "action", "claim_id", "student_key", "admin_id", "verification_details", "admin_notes", "out_id", "refusal")
+    command = F.struct(*order, *[name for name in fields if name not in order])
     items = typed.groupBy("lost_id_id").agg(
         F.max(F.when(F.col("kind") == 0, F.struct("status", "ts"))).alias("item"),
         F.collect_list(F.when(F.col("kind") == 1, F.struct("claim_id", claim.alias("claim")))).alias("claims"),

@@ -46,7 +46,7 @@ FOLD_INPUT = T.StructType([
     T.StructField("admin_notes", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("processed_at", T.TimestampType()),
     T.StructField("collection_date", T.TimestampType()),
-    T.StructField("out_id", T.StringType()),
+    T.StructField("out_id", T.StringType()), T.StructField("refusal", T.StringType()),
 ])
 
 # Kinds of fold input rows, in the order they are sorted within an item.
@@ -156,7 +156,7 @@ def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 cmd = {"action": row.action, "claim_id": _int(row.claim_id), "ts": row.ts,
                        "student_key": _int(row.student_key), "admin_id": _int(row.admin_id),
                        "verification_details": _none(row.verification_details),
-                       "admin_notes": _none(row.admin_notes)}
+                       "admin_notes": _none(row.admin_notes), "refusal": _none(row.refusal)}
                 o = apply_command(state, item_id, cmd)
                 out.append({"rec": "outcome", "seq": int(row.seq), "action": row.action,
                             "accepted": o.accepted, "reason": o.reason,
@@ -206,7 +206,8 @@ def _assign_missing_claim_keys(live: DataFrame, claims: DataFrame, commands: Dat
             .drop("_new_key"))
 
 
-def _fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> DataFrame:
+def fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> DataFrame:
+    """The commands with the items they name and those items' claims, as rows of one shape."""
     touched = live.select(F.col("lost_id_id").alias("id")).distinct()
     items = lost_ids.join(touched, "id", "left_semi").select(
         F.col("id").alias("lost_id_id"), F.lit(ITEM_SEED).alias("kind"),
@@ -217,9 +218,7 @@ def _fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> Data
                 F.col("claimant_student_id").alias("student_key"),
                 F.col("processed_by").alias("admin_id"), "verification_details", "admin_notes",
                 "status", "processed_at", "collection_date")
-    cmds = live.select("lost_id_id", F.lit(COMMAND).alias("kind"), "seq", "ts", "action",
-                       "claim_id", "student_key", "admin_id", "verification_details", "admin_notes",
-                       "out_id")
+    cmds = live.withColumn("kind", F.lit(COMMAND))
     cols = [f.name for f in FOLD_INPUT.fields]
 
     def shape(df):
@@ -236,20 +235,24 @@ def replay_fold(lost_ids: DataFrame, claims: DataFrame, guarded: DataFrame,
 
     ``guarded`` is the log after ``request_guards``.
     """
-    long_history = LONG_HISTORY if long_history is None else long_history
     guarded = guarded.withColumn("out_id", F.coalesce(F.col("claim_id"), F.col("lost_id_id")))
     refused = guarded.filter(F.col("pre_reason").isNotNull())
     live = _assign_missing_claim_keys(guarded.filter(F.col("pre_reason").isNull()), claims, commands)
-    fold_in = _fold_input(lost_ids, claims, live)
+    return fold_histories(fold_input(lost_ids, claims, live), long_history=long_history), refused
+
+
+def fold_histories(fold_in: DataFrame, order: tuple[str, ...] = ("seq",), long_history: int | None = None) -> DataFrame:
+    """Outcomes of the commands, taken per item in the given order, and the items and claims they changed."""
+    long_history = LONG_HISTORY if long_history is None else long_history
     sizes = fold_in.groupBy("lost_id_id").agg(F.count("*").alias("_rows"))
     long_items = sizes.filter(F.col("_rows") > long_history).select("lost_id_id")
     walked = (fold_in.join(long_items, "lost_id_id", "left_semi").select(*FOLD_INPUT.fieldNames())
-              .repartition("lost_id_id").sortWithinPartitions("lost_id_id", "kind", "seq")
+              .repartition("lost_id_id").sortWithinPartitions("lost_id_id", "kind", *order)
               .mapInPandas(fold_partition, FOLD_OUTPUT))
-    folded = fold_items(fold_in.join(long_items, "lost_id_id", "left_anti"))
+    folded = fold_items(fold_in.join(long_items, "lost_id_id", "left_anti"), order)
     shaped = folded.select(*[F.col(f.name).cast(f.dataType) if f.name in folded.columns
                              else F.lit(None).cast(f.dataType).alias(f.name) for f in FOLD_OUTPUT.fields])
-    return shaped.unionByName(walked), refused
+    return shaped.unionByName(walked)
 
 
 def replay_outcomes(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame, students: DataFrame,

@@ -231,28 +231,33 @@ def fold_input(lost_ids: DataFrame, claims: DataFrame, live: DataFrame) -> DataF
 
 def replay_fold(lost_ids: DataFrame, claims: DataFrame, guarded: DataFrame,
                 commands: DataFrame, long_history: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """(fold output, request-level refusals) for a command log; nothing is executed yet.
+    """(fold output, request-level refusals) for a command log.
 
     ``guarded`` is the log after ``request_guards``.
     """
     guarded = guarded.withColumn("out_id", F.coalesce(F.col("claim_id"), F.col("lost_id_id")))
     refused = guarded.filter(F.col("pre_reason").isNotNull())
     live = _assign_missing_claim_keys(guarded.filter(F.col("pre_reason").isNull()), claims, commands)
-    return fold_histories(fold_input(lost_ids, claims, live), long_history=long_history), refused
+    return fold_histories(lost_ids, claims, live, long_history=long_history), refused
 
 
-def fold_histories(fold_in: DataFrame, order: tuple[str, ...] = ("seq",), long_history: int | None = None) -> DataFrame:
+def fold_histories(lost_ids: DataFrame, claims: DataFrame, live: DataFrame, order: tuple[str, ...] = ("seq",),
+                   long_history: int | None = None) -> DataFrame:
     """Outcomes of the commands, taken per item in the given order, and the items and claims they changed."""
     long_history = LONG_HISTORY if long_history is None else long_history
-    sizes = fold_in.groupBy("lost_id_id").agg(F.count("*").alias("_rows"))
-    long_items = sizes.filter(F.col("_rows") > long_history).select("lost_id_id")
-    walked = (fold_in.join(long_items, "lost_id_id", "left_semi").select(*FOLD_INPUT.fieldNames())
-              .repartition("lost_id_id").sortWithinPartitions("lost_id_id", "kind", *order)
-              .mapInPandas(fold_partition, FOLD_OUTPUT))
-    folded = fold_items(fold_in.join(long_items, "lost_id_id", "left_anti"), order)
+    # Found first: mostly there are none, and then the rows are put together once instead of three times.
+    sizes = live.select("lost_id_id").unionByName(claims.select("lost_id_id")).groupBy("lost_id_id").agg(F.count("*").alias("_rows"))
+    long_items = sizes.filter(F.col("_rows") > long_history).select("lost_id_id").checkpoint()
+    walked = None
+    if not long_items.isEmpty():
+        walked = (fold_input(lost_ids, claims, live.join(long_items, "lost_id_id", "left_semi"))
+                  .repartition("lost_id_id").sortWithinPartitions("lost_id_id", "kind", *order)
+                  .mapInPandas(fold_partition, FOLD_OUTPUT))
+        live = live.join(long_items, "lost_id_id", "left_anti")
+    folded = fold_items(fold_input(lost_ids, claims, live), order)
     shaped = folded.select(*[F.col(f.name).cast(f.dataType) if f.name in folded.columns
                              else F.lit(None).cast(f.dataType).alias(f.name) for f in FOLD_OUTPUT.fields])
-    return shaped.unionByName(walked)
+    return shaped if walked is None else shaped.unionByName(walked)
 
 
 def replay_outcomes(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame, students: DataFrame,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimdesk.operators.analytics import with_newest_seen
-from claimdesk.operators.lifecycle import FOLD_OUTPUT, STREAM_OUTCOME_COLUMNS, fold_histories, fold_input, request_guards
+from claimdesk.operators.lifecycle import FOLD_OUTPUT, STREAM_OUTCOME_COLUMNS, fold_histories, request_guards
 from claimdesk.session import path_exists, ship_package
 from claimdesk.sources.tables import SCHEMAS
 from claimdesk.streaming.common import last_batch, run_available
@@ -69,7 +69,7 @@ def apply_in_time_order(guarded: DataFrame, lost_ids: DataFrame, claims: DataFra
                     .unionByName(items.filter("exists").drop("exists")))
         claims = (claims.join(items.select(F.col("id").alias("lost_id_id")), "lost_id_id", "left_anti")
                   .unionByName(state.filter("rec = 'claim'").select(*claims.columns)))
-    return fold_histories(fold_input(lost_ids, claims, guarded), order=("ts", "seq"))
+    return fold_histories(lost_ids, claims, guarded, order=("ts", "seq"))
 
 
 def event_time_writer(folder: str, lost_ids: DataFrame, claims: DataFrame, students: DataFrame, delay: str):

@@ -148,3 +148,10 @@ def test_large_keys_stay_whole(spark):
     got = LC.replay(spark, items, table(spark, "claims", []), students, cmds, new_run_dir(spark, "test-keys"))
     assert [tuple(r) for r in got["outcomes"].select("id", "reason").orderBy("seq").collect()] == [(key, None), (key, "has_pending_claim")]
     assert tuple(got["claims"].select("id", "lost_id_id", "claimant_student_id").first()) == (key, key, key)
+
+
+def test_short_histories_are_put_together_once(spark, small_dir):
+    s, cmds = Snapshot.read(spark, small_dir), read_table(spark, small_dir, "commands")
+    folded, _ = LC.replay_fold(s.lost_ids, s.claims, LC.request_guards(cmds, s.students), cmds)
+    # No second copy of the rows waits for long histories where there are none.
+    assert "MapInPandas" not in folded._jdf.queryExecution().optimizedPlan().toString()

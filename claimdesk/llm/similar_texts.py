@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,11 @@ COUNTERS = 1 << 20
 _BLOCK = 1 << 12
 #: Bytes that whole sets keep of each shingle's hash: enough that two sets hardly ever share one by chance.
 _HASH_BYTES = 5
+#: Prefix elements travel in so many buckets, of which a task holds one in memory, and are packed about so many at a time.
+BUCKETS = 1 << 12
+_PACKED = 1 << 20
+#: Columns of a packed prefix element and the bytes kept of each.
+_ELEMENT = {"token": 4, "group": 4, "leader": 8, "n": 4, "at": 4}
 #: Slots of the filter that keeps texts from being read in full for nothing.
 WANTED_SLOTS = 1 << 22
 
@@ -66,17 +72,21 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-            held[block] = held.get(block, 0) + np.frombuffer(counts, np.int64)
+            held[block] = held.get(block, 0) + _block(counts)
     yield from _blocks(held)
 
 
 def _blocks(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     full = {k: v for k, v in held.items() if v.any()}
     yield pa.RecordBatch.from_arrays([pa.array(list(full), pa.int32()),
-                                      pa.array([v.astype(np.int64).tobytes() for v in full.values()], pa.binary())],
+                                      pa.array([pa.compress(v.astype(np.int64), "zstd", asbytes=True) for v in full.values()], pa.binary())],
                                      names=["block", "counts"])
 
 
+def _block(counts: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(counts, 8 * _BLOCK, "zstd", asbytes=True), np.int64)
+
+
 def shingle_levels(documents: DataFrame) -> np.ndarray:
     """A level from 0 to 63 for each counter: the more often its shingles occur in all documents, the higher.
 
@@ -88,7 +98,7 @@ def shingle_levels(documents: DataFrame) -> np.ndarray:
     rows = parts.repartition("block").mapInArrow(_add_blocks, schema).collect()
     total = np.zeros((COUNTERS // _BLOCK, _BLOCK), np.int64)
     for row in rows:
-        total[row["block"]] += np.frombuffer(row["counts"], np.int64)
+        total[row["block"]] += _block(row["counts"])
     total = total.ravel()
     return np.minimum(4 * np.log2(1 + total / max(1.0, total.mean())), 63).astype(np.uint64)
 
@@ -99,8 +109,8 @@ def _ordered_set(hashed: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def _parity(ordered: np.ndarray) -> bytes:
-    """For about four slots a shingle, whether an odd number of shingles falls there."""
-    slots = max(64, 1 << int(4 * len(ordered) - 1).bit_length())
+    """For one to two slots a shingle, whether an odd number of shingles falls there."""
+    slots = max(64, 1 << int(len(ordered) - 1).bit_length())
     return np.packbits(np.bincount(ordered & np.uint64(slots - 1), minlength=slots) & 1, bitorder="little").tobytes()
 
 
@@ -150,6 +160,120 @@ def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
         sets, "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>, parity binary")
 
 
+def _pack_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Prefix elements of many documents, those of one bucket packed into one row."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(len(b.column("prefix").flatten()) for b in held) >= _PACKED:
+            yield _buckets(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _buckets(pa.Table.from_batches(held))
+
+
+def _buckets(sets: pa.Table) -> pa.RecordBatch:
+    # Of documents with the same prefix and size the first is enough.
+    sets = sets.sort_by("doc_id")
+    first = np.sort(np.unique(sets["group_key"].to_numpy(), return_index=True)[1])
+    sets = sets.take(pa.array(first)).combine_chunks()
+    lengths = pc.list_value_length(sets["prefix"]).to_numpy()
+    token = mix(pc.list_flatten(sets["prefix"]).to_numpy().view(np.uint64))
+    bucket = (token >> np.uint64(32)) % np.uint64(BUCKETS)
+    order = np.argsort(bucket, kind="stable")
+    row = np.repeat(np.arange(len(lengths)), lengths)[order]
+    starts = np.searchsorted(bucket[order], np.arange(BUCKETS + 1, dtype=np.uint64))
+    full = np.flatnonzero(np.diff(starts))
+    leader = sets["doc_id"].to_numpy()[row]
+    steps = np.diff(leader, prepend=0)
+    steps[starts[full]] = leader[starts[full]]
+    at = order - (np.cumsum(lengths) - lengths)[row]
+    columns = {"token": token[order], "group": sets["group_key"].to_numpy()[row], "leader": steps,
+               "n": sets["n_shingles"].to_numpy()[row], "at": at}
+    # Bytes of equal weight lie side by side, so that the many zeros among them vanish.
+    table = np.concatenate([columns[c].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :wide].T
+                            for c, wide in _ELEMENT.items()])
+    packed = [pa.compress(np.ascontiguousarray(table[:, starts[k]:starts[k + 1]]), "zstd", asbytes=True) for k in full]
+    return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(np.diff(starts)[full], pa.int32()),
+                                       pa.array(packed, pa.binary())], names=["bucket", "number", "packed"])
+
+
+def _unpack(packed: pa.Table) -> dict[str, np.ndarray]:
+    """The columns of packed elements; the bucket is made part of the token."""
+    lengths, width = packed["number"].to_numpy(), sum(_ELEMENT.values())
+    table = np.concatenate([np.frombuffer(pa.decompress(data, width * number, "zstd", asbytes=True), np.uint8).reshape(width, -1)
+                            for number, data in zip(lengths.tolist(), packed["packed"].to_pylist(), strict=True)], axis=1)
+    columns, done = {}, 0
+    for name, wide in _ELEMENT.items():
+        values = np.zeros((table.shape[1], 8), np.uint8)
+        values[:, :wide] = table[done:done + wide].T
+        columns[name], done = values.view("<i8").ravel(), done + wide
+    sums = np.concatenate(([0], np.cumsum(columns["leader"])))
+    columns["leader"] = sums[1:] - np.repeat(sums[np.cumsum(lengths) - lengths], lengths)
+    columns["token"] += np.repeat(packed["bucket"].to_numpy().astype(np.int64) << 32, lengths)
+    return columns
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted columns differs from the one before; the first does."""
+    out = np.ones(len(columns[0]), bool)
+    out[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return out
+
+
+def _common_elements(packed: pa.Table) -> pa.RecordBatch:
+    """The elements of whole buckets that several groups have."""
+    columns = _unpack(packed)
+
+    def keep(which: np.ndarray) -> None:
+        columns.update({name: values[which] for name, values in columns.items()})
+
+    def repeated() -> np.ndarray:
+        new = np.append(_changes(columns["token"]), True)
+        return ~(new[:-1] & new[1:])
+
+    keep(np.argsort(columns["token"]))
+    keep(repeated())
+    keep(np.lexsort([columns[c] for c in ("leader", "n", "group", "token")]))
+    keep(_changes(columns["token"], columns["group"], columns["n"]))
+    keep(repeated())
+    columns["band"] = np.floor(np.log(columns["n"]) / np.log(100 / PERCENT))
+    keep(np.lexsort([columns[c] for c in ("leader", "band", "token")]))
+    new = _changes(columns["token"], columns["band"])
+    columns["head"] = columns["leader"][new][np.cumsum(new) - 1]
+    return pa.RecordBatch.from_pydict({c: columns[c] for c in ("token", "leader", "n", "at", "head")})
+
+
+def _common_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by bucket; the last bucket of a batch may go on in the next."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        bucket = batch.column("bucket").to_numpy()
+        last = int(np.searchsorted(bucket, bucket[-1]))
+        if held and (last or held[-1].column("bucket")[-1].as_py() != bucket[0]):
+            yield _common_elements(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        elif last:
+            yield _common_elements(pa.Table.from_batches([batch.slice(0, last)]))
+        held.append(batch.slice(last))
+    if held:
+        yield _common_elements(pa.Table.from_batches(held))
+
+
+def prefix_lists(full: DataFrame) -> DataFrame:
+    """For each prefix element that several groups have, these groups, each by its smallest doc_id.
+
+    A group are the documents with the same prefix and size. Most elements are
+    found in one group only and end here, so they travel packed, and a task
+    looks at one bucket of them at a time. Sizes in one band always fit; head
+    is the first group of a band and stands for it.
+    """
+    return (full.select("doc_id", "n_shingles", "group_key", "prefix")
+            .mapInArrow(_pack_prefixes, "bucket int, number int, packed binary")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_common_by_bucket, "token long, leader long, n long, at long, head long"))
+
+
 def _short_hashes(hashed: np.ndarray) -> bytes:
     return np.unique(hashed).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
 
@@ -232,18 +356,7 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     nodes = stored(full.groupBy("set_key", "n_shingles", "group_key").agg(F.min("doc_id").alias("node")), "nodes")
     groups = nodes.groupBy("group_key").agg(F.min("node").alias("leader"))
 
-    # Prefix lists of group leaders; an element that only one group has goes no further.
-    # Sizes in one band always fit; the first group of a band stands for it.
-    by_token = Window.partitionBy("token").orderBy("band", "leader")
-    by_band = Window.partitionBy("token", "band").orderBy("leader")
-    lists = (full.join(groups.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
-             .select(F.col("doc_id").alias("leader"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "token"))
-             .withColumn("band", F.floor(F.log(100 / PERCENT, "n")))
-             .withColumn("alone", F.lag("leader").over(by_token).isNull() & F.lead("leader").over(by_token).isNull())
-             .withColumn("head", F.first("leader").over(by_band))
-             .filter("NOT alone").drop("alone", "band"))
-    lists = stored(lists, "prefix-lists")
-
+    lists = stored(prefix_lists(full), "prefix-lists")
     inside = Window.partitionBy("group_key").orderBy("node")
     neighbours = (lists.filter("head < leader").select(F.col("head").alias("a"), F.col("leader").alias("b"))
                   .union(nodes.select(F.first("node").over(inside).alias("a"), F.col("node").alias("b")).filter("a < b"))
@@ -255,7 +368,7 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     members = stored(nodes.join(found, "node", "left").join(groups, "group_key")
                      .select("leader", "node", F.coalesce("component", "node").alias("component")), "members")
     spread = members.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = lists.select("token", "leader", "n", "at").join(spread, "leader")
+    placed = stored(lists.select("token", "leader", "n", "at").join(spread, "leader"), "placed-lists")
     open_ = placed.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).filter("l < h").select("token")
     placed = placed.join(open_, "token", "left_semi")
     left, right = (placed.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("leader", "n", "at", "low", "high")))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
 import re
+from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from claimdesk.llm.components import connected_components
 from claimdesk.llm.exact_copies import exact_copies, keep_first_copies
-from claimdesk.llm.similar_texts import keep_one_of_similar, similar_texts
+from claimdesk.llm.similar_texts import _pack_prefixes, keep_one_of_similar, prefix_lists, similar_texts
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -65,6 +69,44 @@ def test_similar_texts_equal_all_pairs(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(components(texts)))
 
 
+def prefixes(number: int, common: int) -> list[tuple[int, int, int, list[int]]]:
+    """Made-up doc_id, size, group and prefix; every third document repeats the one before it."""
+    pick, rows = random.Random(5), []
+    for k in range(number):
+        if k % 3 == 2:
+            rows.append((7 * k, *rows[-1][1:]))
+            continue
+        found = {pick.randrange(common) for _ in range(3)} | {pick.getrandbits(63) for _ in range(90)}
+        rows.append((7 * k, 400 + pick.randrange(200), pick.getrandbits(63), sorted(found)))
+    return rows
+
+
+def test_prefix_lists_hold_every_group_of_a_common_element(spark):
+    rows = prefixes(600, 300)
+    model, got = defaultdict(dict), defaultdict(set)
+    for doc_id, n, group, prefix in reversed(rows):
+        for at, element in enumerate(prefix):
+            model[element][group] = (doc_id, n, at)
+    table = spark.createDataFrame(rows, "doc_id long, n_shingles long, group_key long, prefix array<long>").repartition(5)
+    for r in prefix_lists(table).collect():
+        got[r.token].add((r.leader, r.n, r.at, r.head))
+    band = lambda n: math.floor(math.log(n, 1.25))
+    wanted = [{(*x, min(y[0] for y in groups.values() if band(y[1]) == band(x[1]))) for x in groups.values()}
+              for groups in model.values() if len(groups) > 1]
+    assert sorted(map(sorted, got.values())) == sorted(map(sorted, wanted))
+
+
+def test_prefix_elements_travel_packed():
+    rows = prefixes(6000, 3000)
+    columns = zip(("doc_id", "n_shingles", "group_key", "prefix"), zip(*rows), strict=True)
+    batch = pa.RecordBatch.from_pydict({name: list(values) for name, values in columns})
+    packed = list(_pack_prefixes(iter([batch])))
+    moved = sum(len(x) for p in packed for x in p.column("packed").to_pylist())
+    elements = sum(len(prefix) for doc_id, *_, prefix in rows if doc_id // 7 % 3 != 2)
+    assert sum(sum(p.column("number").to_pylist()) for p in packed) == elements
+    assert moved < 15 * elements
+
+
 def test_similar_texts_of_an_empty_table(spark):
     assert similar_texts(documents(spark, ["a"]).limit(0)).count() == 0
 

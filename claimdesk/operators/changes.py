@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimdesk.functions import rules as V
@@ -59,9 +59,10 @@ def first_wins(requests: DataFrame, families: list[DataFrame]) -> DataFrame:
 
 def _new_keys(accepted: DataFrame, table: DataFrame) -> DataFrame:
     """(seq, id): the table's greatest key plus each row's 1-based rank by seq."""
-    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    # Looked up at once: the outcomes and the next table both use the keys, and each would read the table again.
+    top = table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     ranked = with_position(accepted.select("seq"), [F.col("seq").asc()], "_rank")
-    return ranked.crossJoin(top).select("seq", (F.col("_top") + F.col("_rank")).alias("id"))
+    return ranked.select("seq", (F.lit(top).cast("bigint") + F.col("_rank")).alias("id"))
 
 
 def append_with_defaults(lost_ids: DataFrame, new_items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,7 +142,8 @@ def register_items(lost_ids: DataFrame, new_items: DataFrame, uploads: DataFrame
            .join(known, "admin_id", "left"))
     reason = (F.when(~F.col("valid") | F.col("_image_reason").isNotNull(), "invalid")
               .when(F.col("_admin").isNull(), "constraint"))
-    req = req.withColumn("reason", reason)
+    # Stored once: the keys, the outcomes and the new items all start from the checked requests.
+    req = req.withColumn("reason", reason).checkpoint()
     keys = _new_keys(req.filter(F.col("reason").isNull()), lost_ids)
     outcomes = req.join(keys, "seq", "left").select(
         "seq", F.col("reason").isNull().alias("accepted"), "reason", "id")
@@ -178,22 +180,18 @@ def patch_items(lost_ids: DataFrame, item_patches: DataFrame,
     reason = (F.when(~F.col("valid") | F.col("_image_reason").isNotNull(), "invalid")
               .when(F.col("_exists").isNull(), "item_not_found")
               .when((F.size("_fields") == 0) & ~has_upload, "no_fields"))
-    req = req.withColumn("reason", reason)
+    # Stored once: the outcomes, the next table and the released files all start from the checked requests.
+    req = req.withColumn("reason", reason).checkpoint()
     outcomes = req.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "id")
     ok = req.filter(F.col("reason").isNull())
 
-    field_values = (ok.select("id", "seq", F.explode("_fields").alias("field"),
-                              F.col("patch").alias("_p"))
-                    .select("id", "seq", "field", F.element_at(F.col("_p"), F.col("field")).alias("value"))
-                    .groupBy("id").pivot("field", PATCH_FIELDS)
-                    .agg(F.max_by(F.struct(F.col("value").alias("v")), F.col("seq"))))
-    images = (ok.filter(has_upload).groupBy("id")
-              .agg(F.max_by(F.struct(*IMAGE_COLUMNS), F.col("seq")).alias("_img")))
-    touched = ok.groupBy("id").agg(F.max_by("ts", "seq").alias("_ts"))
-
-    pivot_renamed = field_values.select("id", *[F.col(f).alias(f"_new_{f}") for f in PATCH_FIELDS])
-    upd = (lost_ids.join(touched, "id", "left").join(pivot_renamed, "id", "left")
-           .join(images, "id", "left"))
+    def last(value: Column, given: Column) -> Column:
+        return F.max_by(value, F.when(given, F.col("seq")))
+
+    updates = ok.groupBy("id").agg(
+        F.max_by("ts", "seq").alias("_ts"), last(F.struct(*IMAGE_COLUMNS), has_upload).alias("_img"),
+        *[last(F.struct(F.col("patch")[f].alias("v")), F.array_contains("_fields", f)).alias(f"_new_{f}") for f in PATCH_FIELDS])
+    upd = lost_ids.join(updates, "id", "left")
     projection = []
     for f in SCHEMAS["lost_ids"].fields:
         name = f.name

@@ -11,7 +11,7 @@ from claimdesk.operators import analytics, audits, changes, exports, feed, lifec
 from claimdesk.session import new_run_dir
 from claimdesk.sources.files import list_files
 from claimdesk.sources.sinks import read_csv, read_json, write_csv, write_json
-from claimdesk.sources.tables import SchemaMismatch, load_snapshot
+from claimdesk.sources.tables import SchemaMismatch, load_snapshot, read_table
 from tests.conftest import normalize, table
 
 
@@ -165,6 +165,29 @@ def test_edits_apply_in_order(spark, desk):
     assert released.isEmpty()
 
 
+def test_edits_of_odd_rows(spark):
+    items = table(spark, "lost_ids", [{"id": k, "description": d, "image_filename": f, "updated_at": at(1)} for k, d, f in
+                                      ((1, "red", "old.png"), (1, "green", None), (2, None, None), (None, "keyless", None))])
+    edits = [(1, {"description": "blue"}), (None, {"description": "x"}), (2, None), (2, {"description": None}), (2, {"description": "late"}),
+             (2, {"description": "late"})]
+    requests = table(spark, "item_patches", [{"seq": min(k, 4), "ts": at(20, k), "id": i, "patch": p} for k, (i, p) in enumerate(edits)])
+    outcomes, after, released = changes.patch_items(items, requests, table(spark, "uploads", [
+        {"seq": 0, "path": "up/new.png", "mimetype": "image/png", "size": 9}]))
+    # Every row of a repeated key counts: two cards for one edit, and two requests with one number that meet their checks twice.
+    assert sorted((r.seq, r.accepted, r.reason) for r in outcomes.collect()) == [
+        (0, True, None), (0, True, None), (1, False, "item_not_found"), (2, False, "no_fields"), (3, True, None), *[(4, True, None)] * 4]
+    assert sorted((r.id or 0, r.description, r.image_filename) for r in after.collect()) == [
+        (0, "keyless", None), (1, "blue", "new.png"), (1, "blue", "new.png"), (2, "late", None)]
+    assert {r.image_filename for r in released.collect()} <= {"old.png", "new.png"}
+
+
+def test_requests_are_read_and_checked_once(spark, small_dir):
+    items, new_items, edits, uploads, admins = (read_table(spark, small_dir, n) for n in ("lost_ids", "new_items", "item_patches", "uploads", "admins"))
+    results = [*changes.register_items(items, new_items, uploads, admins), *changes.patch_items(items, edits, uploads)]
+    # What the results still read is the items table alone.
+    assert {file.rsplit("/", 1)[1] for result in results for file in result.inputFiles()} == {"lost_ids.parquet"}
+
+
 def test_outcome_shares(spark):
     outcomes = spark.createDataFrame([("submit", None), ("submit", None), ("submit", "duplicate"), ("submit", "invalid"), (None, "unknown_action")],
                                      "action string, reason string")

@@ -22,7 +22,7 @@ input tables are never overwritten.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pandas as pd
@@ -196,11 +196,12 @@ def _assign_missing_claim_keys(live: DataFrame, claims: DataFrame, commands: Dat
     from claimdesk.functions.ordering import with_position
 
     missing = live.filter((F.col("action") == "submit") & F.col("claim_id").isNull())
+    # Looked up at once: each use of the commands would read both tables again.
     top = (claims.select(F.col("id").alias("k"))
            .unionByName(commands.select(F.col("claim_id").alias("k")))
-           .agg(F.coalesce(F.max("k"), F.lit(0)).alias("_top")))
+           .agg(F.coalesce(F.max("k"), F.lit(0))).first()[0])
     keys = (with_position(missing.select("seq"), [F.col("seq").asc()], "_rank")
-            .crossJoin(top).select("seq", (F.col("_top") + F.col("_rank")).alias("_new_key")))
+            .select("seq", (F.lit(top).cast("bigint") + F.col("_rank")).alias("_new_key")))
     return (live.join(keys, "seq", "left")
             .withColumn("claim_id", F.coalesce(F.col("claim_id"), F.col("_new_key")))
             .drop("_new_key"))
@@ -291,9 +292,14 @@ def write_manifest(spark: SparkSession, paths: dict[str, str], out_dir: str) ->
     reduce(DataFrame.unionByName, parts).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/_manifest.parquet")
 
 
-def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,
-                 students: DataFrame, commands: DataFrame, out_dir: str) -> dict[str, str]:
-    """Replay the commands and write next lost_ids, next claims and outcomes under out_dir, then a manifest."""
+def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame, students: DataFrame, commands: DataFrame,
+                 out_dir: str, tables_dir: str | None = None,
+                 finish_items: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, str]:
+    """Replay the commands and write next lost_ids, next claims and outcomes under out_dir, then a manifest.
+
+    The next lost_ids and claims go to ``tables_dir`` where one is given;
+    ``finish_items`` makes last changes to the items before they are written.
+    """
     outcomes, fold = replay_outcomes(spark, lost_ids, claims, students, commands, out_dir)
     item_state = fold.filter(F.col("rec") == "item").select(
         F.col("lost_id_id").alias("id"), F.col("exists").alias("_exists"),
@@ -305,12 +311,15 @@ def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,
                   .withColumn("updated_at", F.when(F.col("_exists").isNotNull(), F.col("_updated_at"))
                               .otherwise(F.col("updated_at")))
                   .select(*SCHEMAS["lost_ids"].fieldNames()))
+    if finish_items:
+        next_items = finish_items(next_items)
     changed_items = item_state.select(F.col("id").alias("lost_id_id"))
     claim_cols = SCHEMAS["claims"].fieldNames()
     next_claims = (claims.join(changed_items, "lost_id_id", "left_anti").select(*claim_cols)
                    .unionByName(fold.filter(F.col("rec") == "claim").select(*claim_cols)))
 
-    paths = {"lost_ids": f"{out_dir}/lost_ids.parquet", "claims": f"{out_dir}/claims.parquet",
+    tables_dir = tables_dir or out_dir
+    paths = {"lost_ids": f"{tables_dir}/lost_ids.parquet", "claims": f"{tables_dir}/claims.parquet",
              "outcomes": f"{out_dir}/outcomes.parquet"}
     next_items.write.mode("errorifexists").parquet(paths["lost_ids"])
     next_claims.write.mode("errorifexists").parquet(paths["claims"])
@@ -319,10 +328,11 @@ def write_replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame,
     return paths
 
 
-def replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame, students: DataFrame,
-           commands: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Replay and return the written next tables and outcomes as DataFrames."""
-    paths = write_replay(spark, lost_ids, claims, students, commands, out_dir)
+def replay(spark: SparkSession, lost_ids: DataFrame, claims: DataFrame, students: DataFrame, commands: DataFrame,
+           out_dir: str, tables_dir: str | None = None,
+           finish_items: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Replay and return the written next tables and outcomes as DataFrames; arguments as for ``write_replay``."""
+    paths = write_replay(spark, lost_ids, claims, students, commands, out_dir, tables_dir, finish_items)
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 

@@ -211,26 +211,26 @@ def _roll_forward(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]
     edited = _write(spark, f"{folder}/item_patches", {"outcomes": outcomes, "lost_ids": items, "released": released})
     outcomes, claims = C.bulk_approve(s.claims, t("bulk_approvals"))
     bulk = _write(spark, f"{folder}/bulk_approvals", {"outcomes": outcomes, "claims": claims})
-    final = LC.replay(spark, edited["lost_ids"], bulk["claims"], students, t("commands"), f"{folder}/commands")
     changed = added["outcomes"].unionByName(edited["outcomes"]).filter("accepted")
-    last = _write(spark, f"{folder}/snapshot", {
-        "lost_ids": C.keep_later_update(final["lost_ids"], edited["lost_ids"], changed), "claims": final["claims"]})
+    # The replay's tables are the snapshot's, so they are written there at once.
+    final = LC.replay(spark, edited["lost_ids"], bulk["claims"], students, t("commands"), f"{folder}/commands", f"{folder}/snapshot",
+                      lambda items: C.keep_later_update(items, edited["lost_ids"], changed))
 
     stages = {"signups": signups, "new_items": added["outcomes"], "item_patches": edited["outcomes"],
               "bulk_approvals": bulk["outcomes"], "commands": final["outcomes"]}
     refused = reduce(DataFrame.unionByName, [
         o.filter("NOT accepted").select(F.lit(name).alias("requests"), "seq", "reason") for name, o in stages.items()])
     deleted = (edited["lost_ids"].filter("image_filename IS NOT NULL").select("id", "image_filename")
-               .join(last["lost_ids"], "id", "left_anti"))
+               .join(final["lost_ids"], "id", "left_anti"))
     _write(spark, folder, {"refused": refused,
                            "released_images": edited["released"].select("id", "image_filename").unionByName(deleted)})
 
     # Claims submitted without a key got one in the replay; the report shows them without.
     named = t("commands").select(F.col("claim_id").alias("id")).distinct().withColumn("named", F.lit(True))
-    claim_changes = LC.change_set(s.claims, last["claims"]).join(named, "id", "left").withColumn(
+    claim_changes = LC.change_set(s.claims, final["claims"]).join(named, "id", "left").withColumn(
         "id", F.when((F.col("op") != "insert") | F.col("named"), F.col("id")))
     changes = {"students": LC.change_set(s.students, students).withColumn("status", F.lit(None).cast("string")),
-               "lost_ids": LC.change_set(s.lost_ids, last["lost_ids"]), "claims": claim_changes}
+               "lost_ids": LC.change_set(s.lost_ids, final["lost_ids"]), "claims": claim_changes}
     report = reduce(DataFrame.unionByName, [
         c.select(F.lit(name).alias("table"), "id", "op", "status") for name, c in changes.items()])
     changed_rows = _write(spark, folder, {"changes": report})["changes"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.operators import archives, lifecycle, reports
 from claimdesk.plans import changes
+from claimdesk.session import path_exists
 from claimdesk.sources.tables import read_table
 from tests.conftest import normalize, table
 
@@ -105,3 +106,10 @@ def test_roll_forward_lists_every_changed_row(spark, small_dir):
         assert before.join(listed, "id", "left_semi").select(*before.columns).intersect(after).isEmpty()
     assert read_table(spark, f"{folder}/snapshot", "admins").count() == 60
     assert spark.read.parquet(f"{folder}/refused.parquet").filter("reason IS NULL").isEmpty()
+    # The replay writes its cards and claims as the snapshot's tables, not a second time.
+    assert not any(path_exists(spark, f"{folder}/commands/{name}.parquet") for name in ("lost_ids", "claims"))
+    edits = spark.read.parquet(f"{folder}/item_patches/lost_ids.parquet").join(
+        spark.read.parquet(f"{folder}/item_patches/outcomes.parquet").filter("accepted").select("id").distinct(), "id")
+    final = read_table(spark, f"{folder}/snapshot", "lost_ids").select("id", F.col("updated_at").alias("final"))
+    # Of an edit and a command on one card, the later time stands.
+    assert final.join(edits, "id").filter("final < updated_at").isEmpty()

resolve_account: match each login name once

Symptom: matching login names to accounts took far more CPU time than its few megabytes of text explain.
Evidence: sorting for the join led with the kind, which nearly all rows share, so every comparison worked out the case- and accent-free form of two texts again. The lookups were also built twice, to join the matches back to them.
Fix: joins and groupings lead with the text, whose first bytes settle most comparisons. Accounts with the same text are settled before one left join, which replaces the two joins.
Effect: at 1 GB of input CPU 486 -> 392 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 70 -> 35 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 2483 -> 1633 s, shuffle 2.14 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.30 GB, longest task 384 -> 221 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 581 -> 438 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 79 -> 39 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -310,6 +310,11 @@ def resolve_account(lookups: DataFrame, students: DataFrame, admins: DataFrame)
     column) rows and equi-joined on the value under the case- and
     accent-insensitive collation, instead of an OR condition that would
     plan as a nested loop.  The smallest matching account key wins.
+
+    Accounts with the same text are settled before the join, so a text that
+    many share is one row in it.  Joins and groupings name the text before the
+    kind: sorting compares the start of the first key without working out the
+    rest, and nearly all kinds are alike.
     """
     keys = (students.select(F.lit("student").alias("kind"), "id",
                             F.col("student_id").alias("v1"), F.col("email").alias("v2"))
@@ -323,12 +328,11 @@ def resolve_account(lookups: DataFrame, students: DataFrame, admins: DataFrame)
                 .select("kind", "id", "value",
                         F.when(F.col("slot") == "v1", "username").otherwise("email").alias("matched_by")))
             .filter(F.col("value").isNotNull())
-            .select("kind", "id", "matched_by", ci_ai("value").alias("_key")))
+            .groupBy("value", "kind").agg(F.min(F.struct("id", "matched_by")).alias("account"))
+            .select("kind", "account", ci_ai("value").alias("_key")))
     asks = lookups.select("kind", "identifier").distinct()
-    hits = (asks.withColumn("_key", ci_ai("identifier")).join(keys, ["kind", "_key"], "inner")
-            .groupBy("kind", "identifier")
-            .agg(F.min_by(F.struct("id", "matched_by"), F.struct("id", "matched_by")).alias("best")))
-    return (asks.join(hits, ["kind", "identifier"], "left")
+    return (asks.withColumn("_key", ci_ai("identifier")).join(keys, ["_key", "kind"], "left")
+            .groupBy("identifier", "kind").agg(F.min("account").alias("best"))
             .select("kind", "identifier", F.col("best.id").alias("account_id"),
                     F.col("best.matched_by").alias("matched_by")))
 

@@ -188,6 +188,23 @@ def test_requests_are_read_and_checked_once(spark, small_dir):
     assert {file.rsplit("/", 1)[1] for result in results for file in result.inputFiles()} == {"lost_ids.parquet"}
 
 
+def test_accounts_of_login_names(spark):
+    # Made-up people; two share an address, and one has another's number as address.
+    students = table(spark, "students", [{"id": k, "student_id": n, "email": e} for k, n, e in (
+        (3, "s3", "Zoé@mail.com"), (2, "s2", "zoe@mail.com"), (1, "s1", "S3"), (4, "same", "SAME"), (5, "s5", None), (6, None, "zoe@mail.com"))])
+    admins = table(spark, "admins", [{"id": k, "username": n, "email": e} for k, n, e in ((9, "root", "zoe@mail.com"), (8, "desk", "ROOT"))])
+    lookups = spark.createDataFrame([("student", "ZOE@MAIL.COM"), ("student", "zoe@mail.com"), ("student", "zoe@mail.com"), ("student", " s2"),
+                                     ("student", "s3"), ("student", "same"), ("student", None), ("student", None), (None, "s2"), ("student", ""),
+                                     ("admin", "Zoe@mail.com"), ("admin", "Root"), ("admin", "s2")], "kind string, identifier string")
+    found = listings.resolve_account(lookups, students, admins)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        ("student", "ZOE@MAIL.COM", 2, "email"), ("student", "zoe@mail.com", 2, "email"), ("student", " s2", None, None),
+        ("student", "s3", 1, "email"), ("student", "same", 4, "email"), ("student", None, None, None), (None, "s2", None, None),
+        ("student", "", None, None), ("admin", "Zoe@mail.com", 9, "email"), ("admin", "Root", 8, "email"), ("admin", "s2", None, None)], key=repr)
+    # The lookups meet the accounts once and are not joined with themselves.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_outcome_shares(spark):
     outcomes = spark.createDataFrame([("submit", None), ("submit", None), ("submit", "duplicate"), ("submit", "invalid"), (None, "unknown_action")],
                                      "action string, reason string")
